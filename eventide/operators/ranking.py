@@ -1,0 +1,59 @@
+"""Rank of each row inside its group, in arrival order, without hot tasks.
+
+``row_number()`` over ``partitionBy(group)`` sends a whole group to one
+task, so a group holding a third of the data would stall the job.  Here every
+group is split into arrival-order ranges whose number grows with the group's
+size; rows are numbered inside each range in parallel and offset by the
+counts of earlier ranges of the same group.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# Target number of rows numbered by one task.
+ROWS_PER_SPLIT = 2_000_000
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    cond = None
+    renamed = right
+    for k in keys:
+        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def ordered_rank(
+    df: DataFrame, keys: Sequence[str], order_col: str, out_col: str = "rank", rows_per_split: int = ROWS_PER_SPLIT
+) -> DataFrame:
+    """Add ``out_col``: 1-based position of each row in its group by ``order_col``.
+
+    Null group keys form their own group.  Ties in ``order_col`` are numbered
+    in an arbitrary order.
+    """
+    keys = list(keys)
+    groups = df.groupBy(*keys).agg(
+        F.min(order_col).alias("_gmin"), F.max(order_col).alias("_gmax"), F.count(F.lit(1)).alias("_gn")
+    )
+    groups = groups.withColumn("_splits", F.ceil(F.col("_gn") / F.lit(rows_per_split)).cast("bigint"))
+    with_group = _null_safe_join(df, groups, keys)
+    span = (F.col("_gmax") - F.col("_gmin")).cast("double") + F.lit(1.0)
+    split = F.least(
+        F.floor((F.col(order_col) - F.col("_gmin")).cast("double") * F.col("_splits") / span),
+        F.col("_splits") - F.lit(1),
+    ).cast("bigint")
+    with_split = with_group.withColumn("_split", split).drop("_gmin", "_gmax", "_gn", "_splits")
+    sizes = with_split.groupBy(*keys, "_split").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    joined = _null_safe_join(with_split, offsets, [*keys, "_split"])
+    local = Window.partitionBy(*keys, "_split").orderBy(order_col)
+    return joined.withColumn(out_col, (F.col("_offset") + F.row_number().over(local)).cast("bigint")).drop(
+        "_split", "_offset"
+    )
