@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.tables import read_interactions, table_path
-from . import bursts
+from ..session import work_path
+from ..sources import log_lines
+from ..sources.tables import read_activity_lines, read_interactions, read_published_bursts, table_path
+from . import bursts, jobs, publish
 
 
 def _interactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,3 +144,88 @@ def target_bursts(spark: SparkSession, folder: str) -> DataFrame:
 def burst_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of overlapping sliding bursts per type, with peak count."""
     return bursts.burst_episodes(_interactions(spark, folder))
+
+
+# ------------------------------------------------------------ raw log lines
+
+
+def _parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return log_lines.parse_lines(read_activity_lines(spark, table_path(folder, "activity_lines")))
+
+
+def valid_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed lines before the first invalid line, as a stopping reader sees them."""
+    return log_lines.valid_prefix(_parsed_lines(spark, folder))
+
+
+def strict_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed lines; evaluating the result fails, naming a line, if any line is invalid."""
+    return log_lines.strict_lines(_parsed_lines(spark, folder))
+
+
+def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every invalid line with the first rule it breaks."""
+    return log_lines.quarantined_lines(_parsed_lines(spark, folder))
+
+
+def log_validation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, valid lines and invalid lines per source file."""
+    return log_lines.validation_summary(_parsed_lines(spark, folder))
+
+
+# ------------------------------------------------------------ jobs with sinks
+
+
+def _burst_job(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    out = jobs.burst_job(spark, table_path(folder, "activity_lines"), work_path(spark, f"{kind}-bursts-job"), kind)
+    return spark.read.parquet(out.results)
+
+
+def tumbling_bursts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines to minute bursts: quarantine, results table and text report written."""
+    return _burst_job(spark, folder, "tumbling")
+
+
+def sliding_bursts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines to sliding 60 s bursts: quarantine, results table and report written."""
+    return _burst_job(spark, folder, "sliding")
+
+
+def late_bursts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines to minute burst emissions with 30 s lateness, appended to a results table."""
+    return _burst_job(spark, folder, "late")
+
+
+def backfill_tumbling_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Recount minute bursts with nothing dropped and replace the span in a results table."""
+    results = work_path(spark, "backfill-tumbling")
+    jobs.backfill_job(spark, table_path(folder, "interactions"), results, sliding=False)
+    return jobs.read_span_results(spark, results)
+
+
+def backfill_sliding_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Recount sliding bursts with nothing dropped and replace the span in a results table."""
+    results = work_path(spark, "backfill-sliding")
+    jobs.backfill_job(spark, table_path(folder, "interactions"), results, sliding=True)
+    return jobs.read_span_results(spark, results)
+
+
+def report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Published burst rows rendered as report lines and written as text."""
+    out = work_path(spark, "report")
+    jobs.report_job(spark, table_path(folder, "published_bursts"), out)
+    return spark.read.text(out)
+
+
+def burst_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Published table after merging recomputed 30 s-lateness bursts by window and type."""
+    out = work_path(spark, "published-merged")
+    jobs.upsert_job(spark, table_path(folder, "interactions"), table_path(folder, "published_bursts"), out)
+    return spark.read.parquet(out)
+
+
+def publish_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Recomputed bursts against the published table: same, changed, new or missing."""
+    recomputed = publish.recomputed_bursts(_interactions(spark, folder))
+    published = read_published_bursts(spark, table_path(folder, "published_bursts"))
+    return publish.reconcile(published, recomputed)

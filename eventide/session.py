@@ -32,6 +32,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "event
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
