@@ -1,0 +1,172 @@
+"""Streamed correction log with exact per-event lateness.
+
+Spark's built-in watermark moves only between micro-batches, so it cannot
+say which event of a batch arrived after a window closed.  This job keeps
+the batch jobs' rules exactly: inside each micro-batch it computes every
+event's watermark from the events before it in the batch and the largest
+event time of all earlier batches, then classifies each event.
+
+Between batches it carries a small state table: the largest event time seen,
+and per open (window, type) the on-time count, the late count and whether
+the on-time row was emitted.  Emissions:
+
+* the on-time row of a window is emitted once the watermark passes its end
+  (its count can no longer change), or by :func:`flush_correction_log` at
+  the end of input;
+* each accepted late event emits the on-time count plus the late events so
+  far, in arrival order.
+
+A window leaves the state once the watermark passes its end plus the allowed
+lateness; later events for it are dropped.  Every batch writes its own
+partitions with overwrite, so a replayed batch reproduces its output.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..operators.ranking import _null_safe_join, ordered_rank
+from ..operators.watermark import WatermarkIndex
+from ..operators.windows import LATE, ON_TIME, status, with_tumbling_window
+from .batches import write_batch
+from .windows import INTERACTION_SCHEMA, StreamLayout
+
+STATE_SCHEMA = "window_start BIGINT, type STRING, on_cnt BIGINT, late_cnt BIGINT, emitted BOOLEAN"
+CLOCK_SCHEMA = "max_ts BIGINT"
+EMISSION_COLUMNS = ("window_start", "window_end", "type", "cnt", "firing")
+
+
+class CorrectionLogStream:
+    """Restartable emission log of tumbling windows with allowed lateness."""
+
+    def __init__(self, spark: SparkSession, source: str, out_root: str, lateness: int = 30, size: int = 60, max_files_per_trigger: int = 1):
+        self.spark = spark
+        self.source = source
+        self.layout = StreamLayout(out_root)
+        self.lateness = lateness
+        self.size = size
+        self.max_files = max_files_per_trigger
+
+    # folders -------------------------------------------------------------
+    def _path(self, name: str) -> str:
+        return os.path.join(self.layout.root, name)
+
+    def _previous(self, batch_id: int) -> tuple[DataFrame, int | None]:
+        """State and largest event time left by the latest batch before ``batch_id``."""
+        spark = self.spark
+        try:
+            clocks = spark.read.parquet(self._path("clock")).where(F.col("batch_id") < batch_id)
+            last = clocks.orderBy(F.col("batch_id").desc()).limit(1).collect()
+        except Exception:
+            last = []
+        if not last:
+            return spark.createDataFrame([], STATE_SCHEMA), None
+        prev_id = last[0]["batch_id"]
+        state = spark.read.parquet(os.path.join(self._path("state"), f"batch_id={prev_id}"))
+        return state, last[0]["max_ts"]
+
+    # one micro-batch -----------------------------------------------------
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = self.spark
+        size, lateness = self.size, self.lateness
+        base = batch.where(F.col("ts_s").isNotNull()).select("seq", "ts_s", "type").persist()
+        events = base
+        state, carry = self._previous(batch_id)
+        batch_max = events.agg(F.max("ts_s")).first()[0]
+        if batch_max is None:
+            new_max = carry
+        else:
+            index = WatermarkIndex(events)
+            events = index.attach(events, out_col="wm_in")
+            wm = F.col("wm_in") if carry is None else F.greatest(F.col("wm_in"), F.lit(carry))
+            events = events.withColumn("wm", wm)
+            new_max = batch_max if carry is None else max(carry, batch_max)
+        if batch_max is None:
+            classified = spark.createDataFrame([], "seq BIGINT, type STRING, window_start BIGINT, status STRING")
+        else:
+            classified = with_tumbling_window(events, size).withColumn("status", status("wm", "window_end", lateness))
+        counts = classified.groupBy("window_start", "type").agg(
+            F.count(F.when(F.col("status") == ON_TIME, 1)).alias("b_on"),
+            F.count(F.when(F.col("status") == LATE, 1)).alias("b_late"),
+        )
+        merged = self._merge(state, counts).persist()
+        late = classified.where(F.col("status") == LATE).select("seq", "window_start", "type")
+        ranked = ordered_rank(late, ["window_start", "type"], "seq", out_col="r")
+        late_rows = _null_safe_join(ranked, merged.select("window_start", "type", "on_cnt", "prev_late"), ["window_start", "type"]).select(
+            "window_start",
+            (F.col("window_start") + F.lit(size)).alias("window_end"),
+            "type",
+            (F.col("on_cnt") + F.col("prev_late") + F.col("r")).cast("bigint").alias("cnt"),
+            F.lit(LATE).alias("firing"),
+        )
+        closes = F.lit(new_max).cast("bigint") >= F.col("window_start") + F.lit(size)
+        due = (F.col("on_cnt") > 0) & ~F.col("emitted") & closes
+        on_rows = merged.where(due).select(
+            "window_start",
+            (F.col("window_start") + F.lit(size)).alias("window_end"),
+            "type",
+            F.col("on_cnt").alias("cnt"),
+            F.lit(ON_TIME).alias("firing"),
+        )
+        expired = F.lit(new_max).cast("bigint") >= F.col("window_start") + F.lit(size + lateness)
+        next_state = merged.select(
+            "window_start",
+            "type",
+            "on_cnt",
+            (F.col("prev_late") + F.col("b_late")).alias("late_cnt"),
+            (F.col("emitted") | due).alias("emitted"),
+        ).where(~expired if new_max is not None else F.lit(True))
+        write_batch(on_rows.unionByName(late_rows), self._path("emissions"), batch_id)
+        write_batch(next_state, self._path("state"), batch_id)
+        write_batch(spark.createDataFrame([(new_max,)], CLOCK_SCHEMA), self._path("clock"), batch_id)
+        merged.unpersist()
+        base.unpersist()
+
+    @staticmethod
+    def _merge(state: DataFrame, counts: DataFrame) -> DataFrame:
+        keys = ["window_start", "type"]
+        s = state.select(*keys, F.col("on_cnt").alias("s_on"), F.col("late_cnt").alias("s_late"), F.col("emitted").alias("s_em"))
+        c = counts
+        for k in keys:
+            c = c.withColumnRenamed(k, f"c_{k}")
+        cond = (s["window_start"] == c["c_window_start"]) & s["type"].eqNullSafe(c["c_type"])
+        joined = s.join(c, cond, "full_outer")
+        return joined.select(
+            F.coalesce("window_start", "c_window_start").alias("window_start"),
+            F.when(F.col("c_window_start").isNotNull(), F.col("c_type")).otherwise(F.col("type")).alias("type"),
+            (F.coalesce("s_on", F.lit(0)) + F.coalesce("b_on", F.lit(0))).cast("bigint").alias("on_cnt"),
+            F.coalesce("s_late", F.lit(0)).cast("bigint").alias("prev_late"),
+            F.coalesce("b_late", F.lit(0)).cast("bigint").alias("b_late"),
+            F.coalesce("s_em", F.lit(False)).alias("emitted"),
+        )
+
+    # driving the stream --------------------------------------------------
+    def run(self) -> None:
+        """Process every file that has arrived, then stop; resumes from the checkpoint."""
+        source = self.spark.readStream.schema(INTERACTION_SCHEMA).option("maxFilesPerTrigger", self.max_files).parquet(self.source)
+        q = (
+            source.writeStream.foreachBatch(self.process)
+            .option("checkpointLocation", self.layout.checkpoint("corrections"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+
+    def flush(self) -> None:
+        """End of input: emit the on-time rows of windows that never closed."""
+        state, _ = self._previous(2**62)
+        pending = state.where((F.col("on_cnt") > 0) & ~F.col("emitted")).select(
+            "window_start",
+            (F.col("window_start") + F.lit(self.size)).alias("window_end"),
+            "type",
+            F.col("on_cnt").alias("cnt"),
+            F.lit(ON_TIME).alias("firing"),
+        )
+        pending.write.mode("overwrite").parquet(os.path.join(self._path("emissions"), "batch_id=flush"))
+
+    def emissions(self) -> DataFrame:
+        return self.spark.read.parquet(self._path("emissions")).select(*EMISSION_COLUMNS)
+

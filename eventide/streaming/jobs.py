@@ -1,0 +1,60 @@
+"""The streaming burst and count jobs, each a query over a stream of events.
+
+Interaction streams read typed Parquet files in arrival order; line streams
+read raw log lines and parse them on the fly (invalid lines go to the
+job's quarantine table).  See :class:`~eventide.streaming.windows.WindowStreamJob`
+for running, restarting and flushing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from .windows import WindowStreamJob, windowed_counts
+
+THRESHOLD = 100
+
+
+def minute_counts(events: DataFrame) -> DataFrame:
+    """Per-minute counts per type, emitted once per window."""
+    return windowed_counts(events)
+
+
+def sliding_minute_counts(events: DataFrame) -> DataFrame:
+    """Counts per type in 60 s windows sliding by one second."""
+    return windowed_counts(events, slide=1)
+
+
+def delayed_minute_bursts(events: DataFrame) -> DataFrame:
+    """Minute bursts above 100 with a watermark trailing by 30 seconds."""
+    return windowed_counts(events, delay=30, threshold=THRESHOLD)
+
+
+def late_minute_bursts(events: DataFrame) -> DataFrame:
+    """Minute bursts above 100, final once 30 seconds of lateness have passed."""
+    return windowed_counts(events, lateness=30, threshold=THRESHOLD)
+
+
+def user_minute_bursts(events: DataFrame) -> DataFrame:
+    """Acting users with more than 100 interactions in a minute."""
+    return windowed_counts(events, keys=("user_a",), threshold=THRESHOLD)
+
+
+def minute_bursts(events: DataFrame) -> DataFrame:
+    """Minute bursts above 100 per type, zero-delay watermark."""
+    return windowed_counts(events, threshold=THRESHOLD)
+
+
+def sliding_minute_bursts(events: DataFrame) -> DataFrame:
+    """Sliding 60 s bursts above 100 per type, zero-delay watermark."""
+    return windowed_counts(events, slide=1, threshold=THRESHOLD)
+
+
+def interaction_job(spark: SparkSession, source: str, out_root: str, query) -> WindowStreamJob:
+    """A window job over a folder of typed interaction files in arrival order."""
+    return WindowStreamJob(spark, source, out_root, query, source_kind="interactions")
+
+
+def line_job(spark: SparkSession, source: str, out_root: str, query) -> WindowStreamJob:
+    """A window job over a folder of raw log-line files in arrival order."""
+    return WindowStreamJob(spark, source, out_root, query, source_kind="lines")

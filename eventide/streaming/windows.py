@@ -1,0 +1,157 @@
+"""Windowed counts over streams, with checkpointed progress and an end-of-input flush.
+
+Spark's watermark is the largest event time seen in earlier micro-batches
+minus the delay, so it trails the per-event watermark of the batch jobs: a
+stream keeps every event the batch job keeps and possibly a few more, and
+each window is emitted once, when the watermark passes its end plus the
+allowed lateness.
+
+A finite stream never closes its last windows by itself.  ``flush`` writes
+one marker event far in the future into the job's own control folder, which
+the stream reads next to its source; the watermark then passes every real
+window and they are emitted.  The marker's own window never closes, so it
+never appears in append output.  A flushed checkpoint is finished: later
+events would all be late.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions.columns import event_time
+from ..sources import log_lines
+
+INTERACTION_SCHEMA = "seq BIGINT, user_a INT, user_b INT, ts_s BIGINT, type STRING"
+LINE_SCHEMA = "line_id BIGINT, file_name STRING, value STRING"
+
+# Event time of the end-of-input marker: 9999-12-31 23:59:59 UTC.
+FLUSH_TS = 253402300799
+FLUSH_SEQ = 2**63 - 1
+
+
+def windowed_counts(
+    events: DataFrame,
+    size: int = 60,
+    slide: int | None = None,
+    delay: int = 0,
+    lateness: int = 0,
+    keys: Sequence[str] = ("type",),
+    threshold: int | None = None,
+) -> DataFrame:
+    """Streaming counts per event-time window and key (built-in stateful aggregation)."""
+    timed = events.where(F.col("ts_s").isNotNull()).withColumn("event_time", event_time("ts_s"))
+    marked = timed.withWatermark("event_time", f"{delay + lateness} seconds")
+    window = (
+        F.window("event_time", f"{size} seconds", f"{slide} seconds")
+        if slide and slide != size
+        else F.window("event_time", f"{size} seconds")
+    )
+    counted = marked.groupBy(window.alias("w"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
+    out = counted.select(
+        F.unix_seconds(F.col("w.start")).alias("window_start"),
+        F.unix_seconds(F.col("w.end")).alias("window_end"),
+        *keys,
+        "cnt",
+    )
+    return out if threshold is None else out.where(F.col("cnt") > F.lit(threshold))
+
+
+@dataclass(frozen=True)
+class StreamLayout:
+    """Folders a streaming job owns under its output folder."""
+
+    root: str
+
+    @property
+    def results(self) -> str:
+        return os.path.join(self.root, "results")
+
+    @property
+    def quarantine(self) -> str:
+        return os.path.join(self.root, "quarantine")
+
+    @property
+    def control(self) -> str:
+        return os.path.join(self.root, "control")
+
+    def checkpoint(self, name: str) -> str:
+        return os.path.join(self.root, "checkpoints", name)
+
+
+class WindowStreamJob:
+    """A restartable append-mode window job over a folder of files in arrival order.
+
+    ``source`` is a folder (or glob) the stream reads; ``source_kind`` is
+    ``"interactions"`` (typed Parquet rows) or ``"lines"`` (raw log lines in
+    Parquet, parsed on the fly, invalid lines quarantined).  ``run`` processes
+    whatever has arrived and stops; calling it again resumes from the
+    checkpoint.  ``finish`` flushes the open windows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        out_root: str,
+        query: Callable[[DataFrame], DataFrame],
+        source_kind: str = "interactions",
+        max_files_per_trigger: int = 1,
+    ):
+        self.spark = spark
+        self.source = source
+        self.layout = StreamLayout(out_root)
+        self.query = query
+        self.source_kind = source_kind
+        self.max_files = max_files_per_trigger
+        self.schema = INTERACTION_SCHEMA if source_kind == "interactions" else LINE_SCHEMA
+        spark.createDataFrame([], self.schema).write.mode("ignore").parquet(self.layout.control)
+
+    def _source(self) -> DataFrame:
+        reader = self.spark.readStream.schema(self.schema)
+        data = reader.option("maxFilesPerTrigger", self.max_files).parquet(self.source)
+        control = self.spark.readStream.schema(self.schema).parquet(self.layout.control)
+        return data.unionByName(control)
+
+    def _events(self, raw: DataFrame) -> DataFrame:
+        if self.source_kind == "interactions":
+            return raw
+        return log_lines.as_interactions(log_lines.typed_lines(log_lines.parse_lines(raw)))
+
+    def run(self) -> None:
+        raw = self._source()
+        results = self.query(self._events(raw))
+        handles = [
+            results.writeStream.format("parquet")
+            .option("checkpointLocation", self.layout.checkpoint("results"))
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start(self.layout.results)
+        ]
+        if self.source_kind == "lines":
+            bad = log_lines.quarantined_lines(log_lines.parse_lines(raw))
+            handles.append(
+                bad.writeStream.format("parquet")
+                .option("checkpointLocation", self.layout.checkpoint("quarantine"))
+                .outputMode("append")
+                .trigger(availableNow=True)
+                .start(self.layout.quarantine)
+            )
+        for h in handles:
+            h.awaitTermination()
+
+    def finish(self) -> None:
+        """Emit every open window: append the end-of-input marker, then run once more."""
+        if self.source_kind == "interactions":
+            marker = self.spark.createDataFrame([(FLUSH_SEQ, None, None, FLUSH_TS, None)], self.schema)
+        else:
+            marker = self.spark.createDataFrame([(FLUSH_SEQ, "control", f"0 0 {FLUSH_TS} end-of-input")], self.schema)
+        marker.write.mode("append").parquet(self.layout.control)
+        self.run()
+
+    def results(self) -> DataFrame:
+        return self.spark.read.parquet(self.layout.results)
