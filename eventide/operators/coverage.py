@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,6 +42,44 @@ def coverage_segments(
     )
 
 
+def coverage_segments_multi(
+    intervals: DataFrame, keys: Sequence[str], specs: Sequence[tuple[str, str | Column, str | Column]]
+) -> DataFrame:
+    """Like :func:`coverage_segments` for several interval kinds at once.
+
+    ``specs`` lists ``(name, lo, hi)``; each row adds 1 to column ``name`` over
+    its ``[lo, hi]`` (ignored when empty).  Returns keys, seg_lo, seg_hi and
+    one column per name, for segments where any count is non-zero.
+    """
+    keys = list(keys)
+    names = [name for name, _, _ in specs]
+    parts = []
+    for name, lo, hi in specs:
+        lo_c = F.col(lo) if isinstance(lo, str) else lo
+        hi_c = F.col(hi) if isinstance(hi, str) else hi
+        live = intervals.where(lo_c <= hi_c)
+        zeros = {n: F.lit(0).cast("bigint") for n in names}
+        for pos, sign in ((lo_c, 1), (hi_c + F.lit(1), -1)):
+            cols = {**zeros, name: F.lit(sign).cast("bigint")}
+            parts.append(live.select(*keys, pos.alias("pos"), *[cols[n].alias(n) for n in names]))
+    deltas = parts[0]
+    for p in parts[1:]:
+        deltas = deltas.unionByName(p)
+    summed = deltas.groupBy(*keys, "pos").agg(*[F.sum(n).alias(n) for n in names])
+    order = Window.partitionBy(*keys).orderBy("pos")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = summed.select(
+        *keys, "pos", *[F.sum(n).over(upto).alias(n) for n in names], F.lead("pos").over(order).alias("next_pos")
+    )
+    nonzero = None
+    for n in names:
+        c = F.col(n) != 0
+        nonzero = c if nonzero is None else nonzero | c
+    return running.where(nonzero & F.col("next_pos").isNotNull()).select(
+        *keys, F.col("pos").alias("seg_lo"), (F.col("next_pos") - F.lit(1)).alias("seg_hi"), *names
+    )
+
+
 def expand_segments(segments: DataFrame, keys: Sequence[str], pos: str = "pos") -> DataFrame:
     """One row per covered position: keys, pos, value."""
     return segments.select(

@@ -53,17 +53,21 @@ def watermark_records(per_second: DataFrame) -> DataFrame:
 class WatermarkIndex:
     """Lookup structure answering ``max ts among rows with seq < q``."""
 
-    def __init__(self, events: DataFrame, time_col: str = "ts_s", order_col: str = "seq", cells_per_record: float = 1.0):
+    def __init__(self, events: DataFrame, time_col: str = "ts_s", order_col: str = "seq", records_per_cell: int = 1):
         self.time_col = time_col
         self.order_col = order_col
-        per_second = arrival_by_second(events, time_col, order_col).checkpoint(eager=True)
-        stats = per_second.agg(F.min("first_seq").alias("lo"), F.max("last_seq").alias("hi")).first()
-        records = watermark_records(per_second).checkpoint(eager=True)
-        n_records = records.count()
+        # Both tables are bounded by the number of distinct event seconds; they
+        # are cached (recomputable from the scan if an executor is lost).
+        per_second = arrival_by_second(events, time_col, order_col).cache()
+        records = watermark_records(per_second).cache()
+        stats = records.agg(F.count(F.lit(1)).alias("n")).crossJoin(
+            per_second.agg(F.min("first_seq").alias("lo"), F.max("last_seq").alias("hi"))
+        ).first()
+        n_records = int(stats["n"])
         self.empty = stats["lo"] is None
         self.lo = int(stats["lo"]) if not self.empty else 0
         hi = int(stats["hi"]) if not self.empty else 0
-        self.n_cells = max(1, int(math.ceil(n_records * cells_per_record)))
+        self.n_cells = max(1, int(math.ceil(n_records / records_per_cell)))
         self.width = max(1, (hi - self.lo) // self.n_cells + 1)
         self.n_records = n_records
         spark = events.sparkSession

@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import event_ms, event_time, window_start
-from ..operators.coverage import coverage_segments, expand_segments
-from ..operators.ranking import _null_safe_join, ordered_rank
+from ..operators.coverage import coverage_segments, coverage_segments_multi, expand_segments
 from ..operators.watermark import with_watermark
 from ..operators.windows import DROPPED, LATE, ON_TIME, status, with_tumbling_window, with_window_ranges
 from ..sources.tables import timed_events
@@ -273,6 +272,28 @@ def lateness_sweep(events: DataFrame, latenesses: Sequence[int] = (0, 30, 60, 18
 # ------------------------------------------------------------ correction log
 
 
+def window_emission_counts(
+    events: DataFrame, size: int = SIZE, slide: int | None = None, delay: int = 0, lateness: int = 30
+) -> DataFrame:
+    """Per window and type: on-time events (``on_cnt``) and accepted late events (``late_cnt``)."""
+    slide = slide or size
+    marked = with_watermark(events.select("seq", "ts_s", "type"), delay=delay)
+    ranged = with_window_ranges(marked, size, slide, lateness)
+    late_hi = F.least(F.col("k_last"), F.col("k_on") - F.lit(1))
+    if slide == size:
+        on = F.col("k_on") <= F.col("k_last")
+        late = ~on & (F.col("k_acc") <= F.col("k_last"))
+        return ranged.groupBy(F.col("k_last").alias("k"), "type").agg(
+            F.count(F.when(on, 1)).alias("on_cnt"), F.count(F.when(late, 1)).alias("late_cnt")
+        )
+    segments = coverage_segments_multi(
+        ranged, ["type"], [("on_cnt", "k_on", "k_last"), ("late_cnt", "k_acc", late_hi)]
+    )
+    return segments.select(
+        F.explode(F.sequence(F.col("seg_lo"), F.col("seg_hi"))).alias("k"), "type", "on_cnt", "late_cnt"
+    )
+
+
 def correction_log(
     events: DataFrame,
     size: int = SIZE,
@@ -284,35 +305,28 @@ def correction_log(
     """Emission log: one on-time count per window and type, then one cumulative
     count per accepted late event in arrival order.  Optional ``cnt > threshold``
     applied to each emission alone.
+
+    Late events can only arrive after the window closed, so the on-time
+    count is final when the first late emission happens and the late
+    emissions carry ``on + 1, on + 2, ..., on + late``.  The log is therefore
+    generated from the two counts per window; arrival order decides only
+    which event emits which row.
     """
     slide = slide or size
-    marked = with_watermark(events.select("seq", "ts_s", "type"), delay=delay)
-    ranged = with_window_ranges(marked, size, slide, lateness)
-    # on-time counts per window index, from index ranges
-    on_segments = coverage_segments(ranged, ["type"], "k_on", "k_last")
-    on_counts = expand_segments(on_segments, ["type"], pos="k").select(
-        "k", "type", F.col("value").cast("bigint").alias("on_cnt")
-    )
-    on_rows = on_counts.select("k", "type", F.col("on_cnt").alias("cnt"), F.lit(ON_TIME).alias("firing"))
-    # each late (event, window) pair; late windows are k_acc .. min(k_last, k_on - 1)
-    late_hi = F.least(F.col("k_last"), F.col("k_on") - F.lit(1))
-    late_pairs = ranged.where(F.col("k_acc") <= late_hi).select(
-        "seq", "type", F.explode(F.sequence(F.col("k_acc"), late_hi)).alias("k")
-    )
-    ranked = ordered_rank(late_pairs, ["k", "type"], "seq", out_col="late_rank")
-    with_on = _null_safe_join(ranked, on_counts, ["k", "type"], "left")
-    late_rows = with_on.select(
-        "k",
-        "type",
-        (F.coalesce(F.col("on_cnt"), F.lit(0)) + F.col("late_rank")).cast("bigint").alias("cnt"),
-        F.lit(LATE).alias("firing"),
+    counts = window_emission_counts(events, size, slide, delay, lateness)
+    floor = 0 if threshold is None else threshold
+    on, late = F.col("on_cnt"), F.col("late_cnt")
+    on_rows = counts.where(on > F.lit(floor)).select("k", "type", on.alias("cnt"), F.lit(ON_TIME).alias("firing"))
+    first = F.greatest(on + F.lit(1), F.lit(floor + 1))
+    late_rows = counts.where(on + late >= first).select(
+        "k", "type", F.explode(F.sequence(first, on + late)).alias("cnt"), F.lit(LATE).alias("firing")
     )
-    rows = _above(on_rows.unionByName(late_rows), threshold)
+    rows = on_rows.unionByName(late_rows)
     return rows.select(
         (F.col("k") * F.lit(slide)).alias("window_start"),
         (F.col("k") * F.lit(slide) + F.lit(size)).alias("window_end"),
         "type",
-        "cnt",
+        F.col("cnt").cast("bigint").alias("cnt"),
         "firing",
     )
 

@@ -14,7 +14,8 @@ the on-time row was emitted.  Emissions:
   (its count can no longer change), or by :func:`flush_correction_log` at
   the end of input;
 * each accepted late event emits the on-time count plus the late events so
-  far, in arrival order.
+  far; the on-time count is final by then, so a batch with ``n`` late events
+  of a window emits the next ``n`` cumulative counts.
 
 A window leaves the state once the watermark passes its end plus the allowed
 lateness; later events for it are dropped.  Every batch writes its own
@@ -28,7 +29,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.ranking import _null_safe_join, ordered_rank
 from ..operators.watermark import WatermarkIndex
 from ..operators.windows import LATE, ON_TIME, status, with_tumbling_window
 from .batches import write_batch
@@ -93,13 +93,13 @@ class CorrectionLogStream:
             F.count(F.when(F.col("status") == LATE, 1)).alias("b_late"),
         )
         merged = self._merge(state, counts).persist()
-        late = classified.where(F.col("status") == LATE).select("seq", "window_start", "type")
-        ranked = ordered_rank(late, ["window_start", "type"], "seq", out_col="r")
-        late_rows = _null_safe_join(ranked, merged.select("window_start", "type", "on_cnt", "prev_late"), ["window_start", "type"]).select(
+        # late events of this batch continue the window's cumulative count
+        first = F.col("on_cnt") + F.col("prev_late") + F.lit(1)
+        late_rows = merged.where(F.col("b_late") > 0).select(
             "window_start",
             (F.col("window_start") + F.lit(size)).alias("window_end"),
             "type",
-            (F.col("on_cnt") + F.col("prev_late") + F.col("r")).cast("bigint").alias("cnt"),
+            F.explode(F.sequence(first, first + F.col("b_late") - F.lit(1)).cast("array<bigint>")).alias("cnt"),
             F.lit(LATE).alias("firing"),
         )
         closes = F.lit(new_max).cast("bigint") >= F.col("window_start") + F.lit(size)
