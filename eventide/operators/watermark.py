@@ -115,3 +115,84 @@ def with_watermark(events: DataFrame, delay: int = 0, time_col: str = "ts_s", or
     timed = events.where(F.col(time_col).isNotNull())
     index = WatermarkIndex(timed, time_col, order_col)
     return index.attach(timed, out_col=out_col, delay=delay)
+
+
+def first_arrival_at_or_after(per_second: DataFrame, points: DataFrame) -> DataFrame:
+    """For each query time ``x`` in ``points`` (column ``x`` plus any tags), the
+    smallest ``seq`` among events at or after ``x`` (``first_after``; null if none).
+
+    Data seconds and query points are merged into one ordered table and a
+    running minimum is taken from the latest time backwards; at equal times
+    the data second comes first, so ``sec == x`` counts.
+    """
+    tags = [c for c in points.columns if c != "x"]
+    data = per_second.select(
+        (F.col("sec") * F.lit(2) + F.lit(1)).alias("_key"),
+        F.col("first_seq").alias("_v"),
+        *[F.lit(None).cast(points.schema[c].dataType).alias(c) for c in tags],
+        F.lit(False).alias("_q"),
+    )
+    queries = points.select(
+        (F.col("x") * F.lit(2)).alias("_key"), F.lit(None).cast("bigint").alias("_v"), *tags, F.lit(True).alias("_q")
+    )
+    merged = running_aggregate(
+        data.unionByName(queries), "_key", "_v", "first_after", how="min", exclusive=False, descending=True,
+        block_width=2 * 3600,
+    )
+    return merged.where(F.col("_q")).select((F.col("_key") / F.lit(2)).cast("bigint").alias("x"), *tags, "first_after")
+
+
+def window_thresholds(events: DataFrame, size: int, offsets: dict[str, int], order_col: str = "seq") -> DataFrame:
+    """Per tumbling window start: for each ``name -> offset``, the first arrival
+    at or after ``window_end + offset``.
+
+    An event of the window arrived with ``wm < window_end + offset`` exactly
+    when its ``seq`` is at most that threshold (or the threshold is null), so
+    tumbling-window status needs no per-event watermark.  The table has one
+    row per window in the event-time span, however many events there are.
+    """
+    per_second = arrival_by_second(events, "ts_s", order_col).cache()
+    starts = per_second.select((F.col("sec") - F.pmod(F.col("sec"), F.lit(size))).alias("window_start")).distinct()
+    points = None
+    for name, offset in offsets.items():
+        p = starts.select(
+            (F.col("window_start") + F.lit(size + offset)).alias("x"), "window_start", F.lit(name).alias("name")
+        )
+        points = p if points is None else points.unionByName(p)
+    found = first_arrival_at_or_after(per_second, points)
+    return found.groupBy("window_start").pivot("name", list(offsets)).agg(F.first("first_after"))
+
+
+# Largest window-threshold table (rows) joined by broadcast; larger ones shuffle.
+BROADCAST_WINDOW_ROWS = 1_000_000
+
+
+def attach_window_thresholds(
+    timed: DataFrame, size: int, offsets: dict[str, int], order_col: str = "seq"
+) -> DataFrame:
+    """Add window_start, window_end and one threshold column per offset name."""
+    thresholds = window_thresholds(timed, size, offsets, order_col).cache()
+    if thresholds.count() <= BROADCAST_WINDOW_ROWS:
+        thresholds = F.broadcast(thresholds)
+    start = F.col("ts_s") - F.pmod(F.col("ts_s"), F.lit(size))
+    keyed = timed.withColumn("window_start", start).withColumn("window_end", F.col("window_start") + F.lit(size))
+    return keyed.join(thresholds, "window_start", "left")
+
+
+def arrived_before(threshold: str, order_col: str = "seq"):
+    """True when the row arrived while the watermark was below the threshold's time."""
+    return F.col(threshold).isNull() | (F.col(order_col) <= F.col(threshold))
+
+
+def with_window_status(
+    events: DataFrame, size: int = 60, delay: int = 0, lateness: int = 0, order_col: str = "seq"
+) -> DataFrame:
+    """Timed events with window_start, window_end and status (on_time, late, dropped)."""
+    timed = events.where(F.col("ts_s").isNotNull())
+    joined = attach_window_thresholds(timed, size, {"t_on": delay, "t_acc": delay + lateness}, order_col)
+    status = (
+        F.when(arrived_before("t_on", order_col), F.lit("on_time"))
+        .when(arrived_before("t_acc", order_col), F.lit("late"))
+        .otherwise(F.lit("dropped"))
+    )
+    return joined.withColumn("status", status).drop("t_on", "t_acc")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import event_ms, event_time, window_start
 from ..operators.coverage import coverage_segments, coverage_segments_multi, expand_segments
-from ..operators.watermark import with_watermark
+from ..operators.watermark import arrived_before, attach_window_thresholds, with_watermark, with_window_status
 from ..operators.windows import DROPPED, LATE, ON_TIME, status, with_tumbling_window, with_window_ranges
 from ..sources.tables import timed_events
 
@@ -191,7 +191,8 @@ def window_status_counts(
 ) -> DataFrame:
     """Per window and key: events on time, late but accepted, and dropped."""
     keys = list(keys)
-    marked = classified_events(events, size, delay, lateness, keys)
+    cols = sorted({"seq", "ts_s", *keys})
+    marked = with_window_status(events.select(*cols), size, delay, lateness)
     return marked.groupBy("window_start", "window_end", *keys).agg(
         F.count(F.when(F.col("status") == ON_TIME, 1)).alias("n_on_time"),
         F.count(F.when(F.col("status") == LATE, 1)).alias("n_late"),
@@ -212,11 +213,12 @@ def final_counts(
     keys = list(keys)
     slide = slide or size
     cols = sorted({"seq", "ts_s", *keys})
-    marked = with_watermark(events.select(*cols), delay=delay)
     if slide == size:
-        end = window_start("ts_s", size) + F.lit(size)
-        accepted = marked.where(F.col("wm").isNull() | (F.col("wm") < end + F.lit(lateness)))
-        return tumbling_counts(accepted, size, keys, threshold)
+        timed = timed_events(events.select(*cols))
+        marked = attach_window_thresholds(timed, size, {"t_acc": delay + lateness})
+        accepted = marked.where(arrived_before("t_acc"))
+        return tumbling_counts(accepted.select(*cols), size, keys, threshold)
+    marked = with_watermark(events.select(*cols), delay=delay)
     ranged = with_window_ranges(marked, size, slide, lateness)
     segments = coverage_segments(ranged, keys, "k_acc", "k_last")
     if threshold is not None:
@@ -250,11 +252,10 @@ def lateness_profile(events: DataFrame, size: int = SIZE) -> DataFrame:
 
 def lateness_sweep(events: DataFrame, latenesses: Sequence[int] = (0, 30, 60, 180), size: int = SIZE) -> DataFrame:
     """Final tumbling counts per type under each allowed lateness, in one pass."""
-    marked = with_tumbling_window(with_watermark(events.select("seq", "ts_s", "type")), size)
-    aggs = [
-        F.count(F.when(F.col("wm").isNull() | (F.col("wm") < F.col("window_end") + F.lit(L)), 1)).alias(f"c{i}")
-        for i, L in enumerate(latenesses)
-    ]
+    names = {f"t{i}": L for i, L in enumerate(latenesses)}
+    timed = timed_events(events.select("seq", "ts_s", "type"))
+    marked = attach_window_thresholds(timed, size, names)
+    aggs = [F.count(F.when(arrived_before(n), 1)).alias(f"c{i}") for i, n in enumerate(names)]
     per_window = marked.groupBy("window_start", "window_end", "type").agg(*aggs)
     stacked = per_window.select(
         "window_start",
@@ -277,15 +278,15 @@ def window_emission_counts(
 ) -> DataFrame:
     """Per window and type: on-time events (``on_cnt``) and accepted late events (``late_cnt``)."""
     slide = slide or size
+    if slide == size:
+        marked = with_window_status(events.select("seq", "ts_s", "type"), size, delay, lateness)
+        return marked.groupBy((F.col("window_start") / F.lit(size)).cast("bigint").alias("k"), "type").agg(
+            F.count(F.when(F.col("status") == ON_TIME, 1)).alias("on_cnt"),
+            F.count(F.when(F.col("status") == LATE, 1)).alias("late_cnt"),
+        )
     marked = with_watermark(events.select("seq", "ts_s", "type"), delay=delay)
     ranged = with_window_ranges(marked, size, slide, lateness)
     late_hi = F.least(F.col("k_last"), F.col("k_on") - F.lit(1))
-    if slide == size:
-        on = F.col("k_on") <= F.col("k_last")
-        late = ~on & (F.col("k_acc") <= F.col("k_last"))
-        return ranged.groupBy(F.col("k_last").alias("k"), "type").agg(
-            F.count(F.when(on, 1)).alias("on_cnt"), F.count(F.when(late, 1)).alias("late_cnt")
-        )
     segments = coverage_segments_multi(
         ranged, ["type"], [("on_cnt", "k_on", "k_last"), ("late_cnt", "k_acc", late_hi)]
     )
