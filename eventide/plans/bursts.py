@@ -349,3 +349,29 @@ def first_alerts(events: DataFrame, size: int = SIZE, lateness: int = 30, thresh
         F.when(on > F.lit(threshold), on).otherwise(F.lit(threshold + 1)).cast("bigint").alias("cnt"),
         F.when(on > F.lit(threshold), F.lit(ON_TIME)).otherwise(F.lit(LATE)).alias("firing"),
     )
+
+
+def window_report(
+    events: DataFrame,
+    keys: Sequence[str] = ("type",),
+    size: int = SIZE,
+    slide: int | None = None,
+    threshold: int | None = THRESHOLD,
+    delay: int = 0,
+    lateness: int = 0,
+    emit: str = "final",
+) -> DataFrame:
+    """One call for every windowed burst report.
+
+    ``emit="final"`` gives one row per window and key with its accepted
+    events; ``emit="log"`` gives the emission log (on-time row, then one row
+    per late event) and is keyed by ``type``.  ``threshold=None`` keeps every
+    row.  Events need ``seq`` (arrival order) and ``ts_s``.
+    """
+    if emit == "final":
+        return final_counts(events, size, slide, delay, lateness, keys, threshold)
+    if emit == "log":
+        if list(keys) != ["type"]:
+            raise ValueError("the emission log is keyed by type")
+        return correction_log(events, size, slide, delay, lateness, threshold)
+    raise ValueError(f"unknown emit mode {emit!r}; streams use eventide.streaming for updates")

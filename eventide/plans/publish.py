@@ -29,12 +29,13 @@ def recomputed_bursts(events: DataFrame, lateness: int = LATENESS, threshold: in
     )
 
 
-def _published_once(published: DataFrame) -> DataFrame:
-    """One row per key: the most recently written copy."""
+def _published_once(published: DataFrame, columns=("window_end", "cnt", "firing", "written_at")) -> DataFrame:
+    """One row per key with ``columns`` of its most recently written copy."""
+    columns = list(columns)
     return (
         published.groupBy(*KEY)
-        .agg(F.max_by(F.struct("window_end", "cnt", "firing", "written_at"), "written_at").alias("r"))
-        .select(*KEY, "r.window_end", "r.cnt", "r.firing", "r.written_at")
+        .agg(F.max_by(F.struct(*columns), "written_at").alias("r"))
+        .select(*KEY, *[F.col(f"r.{c}").alias(c) for c in columns])
     )
 
 
@@ -58,7 +59,7 @@ def reconcile(published: DataFrame, recomputed: DataFrame) -> DataFrame:
     ``same`` and ``changed`` for keys in both, ``new`` for recomputed only,
     ``missing`` for published only.  A null type never matches a published row.
     """
-    pub = _published_once(published).select(*KEY, F.col("cnt").alias("published_cnt"))
+    pub = _published_once(published, ["cnt"]).select(*KEY, F.col("cnt").alias("published_cnt"))
     comp = recomputed.select(*KEY, F.col("cnt").alias("computed_cnt"))
     joined = pub.join(comp, list(KEY), "full_outer")
     status = (

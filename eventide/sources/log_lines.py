@@ -116,3 +116,21 @@ def validation_summary(parsed: DataFrame) -> DataFrame:
         F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n_invalid"),
     )
+
+
+def parse_log(lines: DataFrame, on_error: str = "fail") -> DataFrame:
+    """Typed lines under an error policy.
+
+    * ``"fail"``: evaluating the result raises on the first invalid line met;
+    * ``"stop"``: keep only lines before the first invalid one, like a reader
+      that stops reading there;
+    * ``"drop"``: skip invalid lines (see :func:`quarantined_lines` to keep them).
+    """
+    parsed = parse_lines(lines)
+    if on_error == "fail":
+        return strict_lines(parsed)
+    if on_error == "stop":
+        return valid_prefix(parsed)
+    if on_error == "drop":
+        return typed_lines(parsed)
+    raise ValueError(f"unknown error policy {on_error!r}")

@@ -101,3 +101,11 @@ def test_equal_arrival_order_arrives_together(spark):
     ev = events(spark, [(1, 100, "RT"), (1, 10, "RT"), (2, 20, "RT")])
     wm = {(r.seq, r.ts_s): r.wm for r in bursts.watermark_trace(ev).collect()}
     assert wm == {(1, 100): None, (1, 10): None, (2, 20): 100}
+
+
+def test_window_report_modes(spark):
+    ev = events(spark, [(t, "RT") for t in LATENESS_INPUT])
+    final = rows(bursts.window_report(ev, threshold=None, lateness=30), "window_start", "cnt")
+    assert final == [(0, 4), (60, 4)]
+    log = rows(bursts.window_report(ev, threshold=3, lateness=30, emit="log"), "window_start", "cnt", "firing")
+    assert log == [(0, 4, "late"), (60, 4, "on_time")]

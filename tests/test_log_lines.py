@@ -75,3 +75,14 @@ def test_summary(spark):
     row = log_lines.validation_summary(parsed).collect()[0]
     assert (row.n_lines, row.n_valid, row.n_invalid) == (3, 2, 1)
     assert log_lines.quarantined_lines(parsed).select(F.col("reason")).first()[0] == "fields"
+
+
+def test_parse_log_policies(spark):
+    rows = [(i + 1, "f.log", t) for i, t in enumerate(["1 2 10 RT", "1 2 11 RT", "bad line", "1 2 12 RT"])]
+    lines = spark.createDataFrame(rows, "line_id bigint, file_name string, value string")
+    assert log_lines.parse_log(lines, "stop").count() == 2
+    assert log_lines.parse_log(lines, "drop").count() == 3
+    with pytest.raises(Exception, match="invalid log line 3"):
+        log_lines.parse_log(lines, "fail").collect()
+    with pytest.raises(ValueError):
+        log_lines.parse_log(lines, "ignore")
