@@ -81,7 +81,18 @@ class WatermarkIndex:
         )
         cells = spark.range(self.n_cells).withColumnRenamed("id", "cell").join(by_cell, "cell", "left")
         cells = running_aggregate(cells, "cell", "cell_max", "prior_wm", how="max", exclusive=True, block_width=4096)
-        self.cells = cells.select("cell", "prior_wm", "recs")
+        # The first two records of a cell as plain columns keep the common
+        # case inside generated code; the array is kept only for crowded cells.
+        recs = F.col("recs")
+        self.cells = cells.select(
+            "cell",
+            "prior_wm",
+            F.get(recs, 0)["rec_seq"].alias("r1_seq"),
+            F.get(recs, 0)["rec_ts"].alias("r1_ts"),
+            F.get(recs, 1)["rec_seq"].alias("r2_seq"),
+            F.get(recs, 1)["rec_ts"].alias("r2_ts"),
+            F.when(F.size(recs) > 2, F.slice(recs, 3, F.size(recs))).alias("rest"),
+        )
 
     def cell_of(self, column: str):
         return F.expr(f"(`{column}` - {self.lo}L) div {self.width}L")
@@ -97,13 +108,21 @@ class WatermarkIndex:
         q = F.col(self.order_col)
         keyed = events.withColumn("_cell", self.cell_of(self.order_col))
         joined = keyed.join(cells, keyed["_cell"] == cells["cell"], "left")
-        inside = F.array_max(
-            F.transform(F.filter(F.col("recs"), lambda r: r["rec_seq"] < q), lambda r: r["rec_ts"])
+        crowded = F.when(
+            F.col("rest").isNotNull(),
+            F.array_max(F.transform(F.filter(F.col("rest"), lambda r: r["rec_seq"] < q), lambda r: r["rec_ts"])),
+        )
+        wm = F.greatest(
+            F.col("prior_wm"),
+            F.when(F.col("r1_seq") < q, F.col("r1_ts")),
+            F.when(F.col("r2_seq") < q, F.col("r2_ts")),
+            crowded,
         )
-        wm = F.greatest(F.col("prior_wm"), inside)
         if delay:
             wm = wm - F.lit(delay)
-        return joined.withColumn(out_col, wm.cast("bigint")).drop("_cell", "cell", "prior_wm", "recs")
+        return joined.withColumn(out_col, wm.cast("bigint")).drop(
+            "_cell", "cell", "prior_wm", "r1_seq", "r1_ts", "r2_seq", "r2_ts", "rest"
+        )
 
 
 def with_watermark(events: DataFrame, delay: int = 0, time_col: str = "ts_s", order_col: str = "seq", out_col: str = "wm") -> DataFrame:

@@ -73,3 +73,15 @@ def test_results_ignore_partitioning(spark, partitions):
     got = sorted((r.window_start, r.type or "", r.cnt, r.firing) for r in bursts.correction_log(ev, lateness=30).collect())
     want = sorted((s, k or "", c, f) for s, k, c, f in model_log(rows, lateness=30))
     assert got == want
+
+
+@pytest.mark.parametrize("records_per_cell", [1, 3, 50])
+def test_crowded_cells_give_the_same_watermarks(spark, records_per_cell):
+    from eventide.operators.watermark import WatermarkIndex
+
+    rng = random.Random(records_per_cell)
+    rows = [(i, rng.randint(0, 500), "RT") for i in range(1, 200)]
+    ev = events(spark, rows)
+    index = WatermarkIndex(ev, records_per_cell=records_per_cell)
+    got = {r.seq: r.wm for r in index.attach(ev).collect()}
+    assert got == model_watermarks(rows)
