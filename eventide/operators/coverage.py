@@ -24,47 +24,42 @@ def coverage_segments(
     ``intervals`` rows carry inclusive integer bounds ``lo <= hi``; rows with
     ``lo > hi`` are ignored.  ``weight`` defaults to 1 per row.
     """
-    keys = list(keys)
-    w = F.col(weight) if weight else F.lit(1).cast("bigint")
-    live = intervals.where(F.col(lo) <= F.col(hi))
-    starts = live.select(*keys, F.col(lo).alias("pos"), w.alias("delta"))
-    stops = live.select(*keys, (F.col(hi) + F.lit(1)).alias("pos"), (-w).alias("delta"))
-    deltas = starts.unionByName(stops).groupBy(*keys, "pos").agg(F.sum("delta").alias("delta"))
-    order = Window.partitionBy(*keys).orderBy("pos")
-    running = deltas.withColumn(
-        "value", F.sum("delta").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).withColumn("next_pos", F.lead("pos").over(order))
-    return running.where((F.col("value") != 0) & F.col("next_pos").isNotNull()).select(
-        *keys,
-        F.col("pos").alias("seg_lo"),
-        (F.col("next_pos") - F.lit(1)).alias("seg_hi"),
-        F.col("value"),
-    )
+    segments = coverage_segments_multi(intervals, keys, [("value", lo, hi)], weight)
+    return segments
 
 
 def coverage_segments_multi(
-    intervals: DataFrame, keys: Sequence[str], specs: Sequence[tuple[str, str | Column, str | Column]]
+    intervals: DataFrame,
+    keys: Sequence[str],
+    specs: Sequence[tuple[str, str | Column, str | Column]],
+    weight: str | None = None,
 ) -> DataFrame:
-    """Like :func:`coverage_segments` for several interval kinds at once.
+    """Coverage counts for several interval kinds at once.
 
-    ``specs`` lists ``(name, lo, hi)``; each row adds 1 to column ``name`` over
-    its ``[lo, hi]`` (ignored when empty).  Returns keys, seg_lo, seg_hi and
-    one column per name, for segments where any count is non-zero.
+    ``specs`` lists ``(name, lo, hi)``; each row adds its weight (default 1)
+    to column ``name`` over its ``[lo, hi]`` (ignored when empty).  Returns
+    keys, seg_lo, seg_hi and one column per name, for segments where any
+    count is non-zero.  Each input row is read once: its deltas are built as
+    one array and exploded before the partial aggregation.
     """
     keys = list(keys)
     names = [name for name, _, _ in specs]
-    parts = []
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    entries = []
     for name, lo, hi in specs:
         lo_c = F.col(lo) if isinstance(lo, str) else lo
         hi_c = F.col(hi) if isinstance(hi, str) else hi
-        live = intervals.where(lo_c <= hi_c)
-        zeros = {n: F.lit(0).cast("bigint") for n in names}
-        for pos, sign in ((lo_c, 1), (hi_c + F.lit(1), -1)):
-            cols = {**zeros, name: F.lit(sign).cast("bigint")}
-            parts.append(live.select(*keys, pos.alias("pos"), *[cols[n].alias(n) for n in names]))
-    deltas = parts[0]
-    for p in parts[1:]:
-        deltas = deltas.unionByName(p)
+        live = lo_c <= hi_c
+        for pos, sign in ((lo_c, w), (hi_c + F.lit(1), -w)):
+            fields = [F.when(live, pos).alias("pos")]
+            fields += [(sign if n == name else zero).alias(n) for n in names]
+            entries.append(F.struct(*fields))
+    deltas = (
+        intervals.select(*keys, F.explode(F.array(*entries)).alias("d"))
+        .select(*keys, "d.*")
+        .where(F.col("pos").isNotNull())
+    )
     summed = deltas.groupBy(*keys, "pos").agg(*[F.sum(n).alias(n) for n in names])
     order = Window.partitionBy(*keys).orderBy("pos")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -274,9 +274,18 @@ def lateness_sweep(events: DataFrame, latenesses: Sequence[int] = (0, 30, 60, 18
 
 
 def window_emission_counts(
-    events: DataFrame, size: int = SIZE, slide: int | None = None, delay: int = 0, lateness: int = 30
+    events: DataFrame,
+    size: int = SIZE,
+    slide: int | None = None,
+    delay: int = 0,
+    lateness: int = 30,
+    min_total: int | None = None,
 ) -> DataFrame:
-    """Per window and type: on-time events (``on_cnt``) and accepted late events (``late_cnt``)."""
+    """Per window and type: on-time events (``on_cnt``) and accepted late events (``late_cnt``).
+
+    With ``min_total``, only windows whose accepted events exceed it are kept
+    (filtered before sliding windows are expanded).
+    """
     slide = slide or size
     if slide == size:
         marked = with_window_status(events.select("seq", "ts_s", "type"), size, delay, lateness)
@@ -290,6 +299,8 @@ def window_emission_counts(
     segments = coverage_segments_multi(
         ranged, ["type"], [("on_cnt", "k_on", "k_last"), ("late_cnt", "k_acc", late_hi)]
     )
+    if min_total is not None:
+        segments = segments.where(F.col("on_cnt") + F.col("late_cnt") > F.lit(min_total))
     return segments.select(
         F.explode(F.sequence(F.col("seg_lo"), F.col("seg_hi"))).alias("k"), "type", "on_cnt", "late_cnt"
     )
@@ -314,21 +325,26 @@ def correction_log(
     which event emits which row.
     """
     slide = slide or size
-    counts = window_emission_counts(events, size, slide, delay, lateness)
+    counts = window_emission_counts(events, size, slide, delay, lateness, min_total=threshold)
     floor = 0 if threshold is None else threshold
     on, late = F.col("on_cnt"), F.col("late_cnt")
-    on_rows = counts.where(on > F.lit(floor)).select("k", "type", on.alias("cnt"), F.lit(ON_TIME).alias("firing"))
     first = F.greatest(on + F.lit(1), F.lit(floor + 1))
-    late_rows = counts.where(on + late >= first).select(
-        "k", "type", F.explode(F.sequence(first, on + late)).alias("cnt"), F.lit(LATE).alias("firing")
-    )
-    rows = on_rows.unionByName(late_rows)
+
+    def emission(cnt, firing):
+        return F.struct(cnt.cast("bigint").alias("cnt"), F.lit(firing).alias("firing"))
+
+    none = F.array().cast("array<struct<cnt:bigint,firing:string>>")
+    on_part = F.when(on > F.lit(floor), F.array(emission(on, ON_TIME))).otherwise(none)
+    late_part = F.when(
+        on + late >= first, F.transform(F.sequence(first, on + late), lambda c: emission(c, LATE))
+    ).otherwise(none)
+    rows = counts.select("k", "type", F.explode(F.concat(on_part, late_part)).alias("e"))
     return rows.select(
         (F.col("k") * F.lit(slide)).alias("window_start"),
         (F.col("k") * F.lit(slide) + F.lit(size)).alias("window_end"),
         "type",
-        F.col("cnt").cast("bigint").alias("cnt"),
-        "firing",
+        F.col("e.cnt").alias("cnt"),
+        F.col("e.firing").alias("firing"),
     )
 
 
