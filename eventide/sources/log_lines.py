@@ -32,7 +32,8 @@ def _field(parts: Column, i: int) -> Column:
 
 def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add user_a, user_b, ts_s, type (null unless valid) and ``reason`` (null when valid)."""
-    parts = F.split(F.regexp_replace(F.col(value_col), " +$", ""), " ", -1)
+    # rtrim strips trailing spaces only (not tabs): the trailing empty fields
+    parts = F.split(F.rtrim(F.col(value_col)), " ", -1)
     f1, f2, f3 = (_field(F.col("_parts"), i) for i in range(3))
 
     def number(text: Column, kind: str) -> Column:
