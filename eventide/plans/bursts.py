@@ -391,3 +391,23 @@ def window_report(
             raise ValueError("the emission log is keyed by type")
         return correction_log(events, size, slide, delay, lateness, threshold)
     raise ValueError(f"unknown emit mode {emit!r}; streams use eventide.streaming for updates")
+
+
+# Arrival-lag buckets in seconds behind the watermark: (label, lowest lag, highest lag).
+LAG_BUCKETS = (("1-30", 1, 30), ("31-60", 31, 60), ("61-180", 61, 180), ("181+", 181, None))
+
+
+def arrival_lag_histogram(events: DataFrame) -> DataFrame:
+    """Per type, events by how far behind the watermark they arrived.
+
+    ``on_pace`` counts events at or ahead of the watermark (and the first
+    event); the other buckets are seconds of ``wm - ts_s``.  A delay or an
+    allowed lateness of ``x`` seconds keeps the events in buckets up to ``x``.
+    """
+    marked = with_watermark(events.select("seq", "ts_s", "type"))
+    lag = F.col("wm") - F.col("ts_s")
+    bucket = F.when(F.col("wm").isNull() | (lag <= 0), F.lit("on_pace"))
+    for label, low, high in LAG_BUCKETS:
+        cond = lag >= F.lit(low) if high is None else lag.between(low, high)
+        bucket = bucket.when(cond, F.lit(label))
+    return marked.groupBy("type", bucket.alias("lag_bucket")).agg(F.count(F.lit(1)).alias("n_events"))

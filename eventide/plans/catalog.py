@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import work_path
 from ..sources import log_lines
 from ..sources.tables import read_activity_lines, read_interactions, read_published_bursts, table_path
-from . import bursts, jobs, publish
+from . import bursts, jobs, publish, quality
 
 
 def _interactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,3 +229,13 @@ def publish_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     recomputed = publish.recomputed_bursts(_interactions(spark, folder))
     published = read_published_bursts(spark, table_path(folder, "published_bursts"))
     return publish.reconcile(published, recomputed)
+
+
+def arrival_lag_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Per type, events by seconds behind the watermark on arrival."""
+    return bursts.arrival_lag_histogram(_interactions(spark, folder))
+
+
+def duplicate_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Interactions stored more than once, with copies and first and last arrival."""
+    return quality.duplicate_interactions(_interactions(spark, folder))
