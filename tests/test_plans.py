@@ -38,7 +38,8 @@ def test_plan_is_jvm_only_and_scans_are_pruned(spark, data_root, name):
         # unless the query returns them
         assert schema.count(":") <= 5
     if "interactions.parquet" in text:
-        assert "IsNotNull(ts_s)" in text or name in ("publish_reconcile",)
+        # every window query skips untimed rows in the scan; the duplicate report reads all rows
+        assert "IsNotNull(ts_s)" in text or name == "duplicate_interactions"
 
 
 def test_interaction_scans_read_only_needed_columns(spark, data_root):
