@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from ..functions.columns import report_line
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a Parquet table; a failed job commits nothing."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as a Parquet table; a failed job commits nothing.
+
+    By default the path must not exist yet, so no earlier data is replaced;
+    ``mode="append"`` adds to an existing table.
+    """
     df.write.mode(mode).parquet(path)
 
 
@@ -40,5 +44,5 @@ def report_lines(results: DataFrame) -> DataFrame:
 
 
 def write_report(results: DataFrame, folder: str) -> None:
-    """Write the report lines of ``results`` as text files in ``folder``."""
-    report_lines(results).write.mode("overwrite").text(folder)
+    """Write the report lines of ``results`` as text files in a new ``folder``."""
+    report_lines(results).write.mode("errorifexists").text(folder)

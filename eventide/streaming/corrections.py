@@ -165,6 +165,7 @@ class CorrectionLogStream:
             F.col("on_cnt").alias("cnt"),
             F.lit(ON_TIME).alias("firing"),
         )
+        # the flush partition is this job's own; a repeated flush rewrites it
         pending.write.mode("overwrite").parquet(os.path.join(self._path("emissions"), "batch_id=flush"))
 
     def emissions(self) -> DataFrame:
