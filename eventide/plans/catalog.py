@@ -2,7 +2,7 @@
 
 Each function takes a Spark session and a folder holding
 ``<table>.parquet`` files and returns the query's DataFrame; nothing is
-collected.  The burst settings are those of the original jobs: 60-second
+collected.  The burst settings are the standard ones: 60-second
 windows, a threshold of ``cnt > 100``, a zero-delay watermark, and the
 allowed lateness named in each query.
 """
