@@ -28,6 +28,11 @@ from .scan import running_aggregate
 
 # Largest lookup table (estimated bytes) shipped to every task as a broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Cells are narrowed while one holds more records than this ...
+MAX_RECORDS_PER_CELL = 32
+# ... but never beyond this many cells; past the broadcast limit the lookup
+# table is joined by shuffle instead.
+CELL_LIMIT = 8_000_000
 
 
 def arrival_by_second(events: DataFrame, time_col: str = "ts_s", order_col: str = "seq") -> DataFrame:
@@ -67,9 +72,20 @@ class WatermarkIndex:
         self.empty = stats["lo"] is None
         self.lo = int(stats["lo"]) if not self.empty else 0
         hi = int(stats["hi"]) if not self.empty else 0
+        self.n_records = n_records
         self.n_cells = max(1, int(math.ceil(n_records / records_per_cell)))
         self.width = max(1, (hi - self.lo) // self.n_cells + 1)
-        self.n_records = n_records
+        # Arrival numbers need not be evenly spread: while some cell holds
+        # many records, make cells narrower, keeping the table within a
+        # fixed multiple of the record count (and CELL_LIMIT).
+        cap = min(CELL_LIMIT, 16 * max(1, n_records))
+        for _ in range(3):
+            crowd = records.groupBy(self.cell_of("rec_seq")).count().agg(F.max("count")).first()[0] or 0
+            if crowd <= MAX_RECORDS_PER_CELL or self.n_cells >= cap:
+                break
+            self.n_cells = min(cap, self.n_cells * int(math.ceil(crowd / records_per_cell)))
+            self.width = max(1, (hi - self.lo) // self.n_cells + 1)
+            self.n_cells = (hi - self.lo) // self.width + 1
         spark = events.sparkSession
         by_cell = (
             records.withColumn("cell", self.cell_of("rec_seq"))

@@ -85,3 +85,12 @@ def test_crowded_cells_give_the_same_watermarks(spark, records_per_cell):
     index = WatermarkIndex(ev, records_per_cell=records_per_cell)
     got = {r.seq: r.wm for r in index.attach(ev).collect()}
     assert got == model_watermarks(rows)
+
+
+def test_unevenly_spread_arrival_numbers(spark):
+    # arrival numbers with a quiet stretch and a dense stretch far apart
+    rng = random.Random(7)
+    seqs = sorted(rng.sample(range(1, 10_000), 150)) + sorted(rng.sample(range(10**12, 10**12 + 400), 150))
+    rows = [(s, rng.randint(0, 900), "RT") for s in seqs]
+    got = {r.seq: r.wm for r in bursts.watermark_trace(events(spark, rows)).collect()}
+    assert got == model_watermarks(rows)
