@@ -4,7 +4,8 @@ A sliding window of ``size / slide`` panes would copy every event into each
 window it overlaps.  Instead each event contributes the interval of window
 indexes it counts in; ``+w`` at the start and ``-w`` after the end are summed
 per (key, position) with map-side partial aggregation, and a running sum per
-key turns the deltas into constant-count segments.  Only the output is
+key (block-wise, see :func:`~eventide.operators.scan.keyed_running_sums`)
+turns the deltas into constant-count segments.  Only the output is
 expanded, one row per window with a non-zero count.
 """
 
@@ -12,9 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .scan import keyed_running_sums
+
 
 def coverage_segments(
     intervals: DataFrame, keys: Sequence[str], lo: str, hi: str, weight: str | None = None
@@ -61,11 +64,7 @@ def coverage_segments_multi(
         .where(F.col("pos").isNotNull())
     )
     summed = deltas.groupBy(*keys, "pos").agg(*[F.sum(n).alias(n) for n in names])
-    order = Window.partitionBy(*keys).orderBy("pos")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = summed.select(
-        *keys, "pos", *[F.sum(n).over(upto).alias(n) for n in names], F.lead("pos").over(order).alias("next_pos")
-    )
+    running = keyed_running_sums(summed, keys, "pos", names)
     nonzero = None
     for n in names:
         c = F.col(n) != 0

@@ -8,6 +8,8 @@ of block totals, and join that carry back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,3 +53,47 @@ def running_aggregate(
     return joined.withColumn(out_col, _combine(how, F.col("_inner"), F.col("_carry"))).drop(
         "_blk", "_ord", "_inner", "_carry"
     )
+
+
+def keyed_running_sums(
+    df: DataFrame, keys: Sequence[str], order_col: str, value_cols: Sequence[str], block_width: int = 3600
+) -> DataFrame:
+    """Per key, inclusive running sums of ``value_cols`` in ``order_col`` order,
+    plus ``next_pos``: the next ``order_col`` value of the same key (null for the last).
+
+    Rows are windowed per (key, block of ``block_width`` order values), so a
+    key spanning a long order range is spread over many tasks; each block's
+    totals and first position are carried across blocks on the small table
+    of blocks.  ``order_col`` must be unique per key; keys may be null.
+    """
+    keys = list(keys)
+    values = list(value_cols)
+    blocked = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block_width)).cast("bigint"))
+    inner = Window.partitionBy(*keys, "_blk").orderBy(order_col)
+    upto = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = blocked.select(
+        *keys,
+        "_blk",
+        order_col,
+        *[F.sum(v).over(upto).alias(f"_in_{v}") for v in values],
+        F.lead(order_col).over(inner).alias("_next_in"),
+    )
+    totals = blocked.groupBy(*keys, "_blk").agg(
+        *[F.sum(v).alias(f"_tot_{v}") for v in values], F.min(order_col).alias("_first")
+    )
+    across = Window.partitionBy(*keys).orderBy("_blk")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    carries = totals.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        F.col("_blk").alias("_k_blk"),
+        *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_carry_{v}") for v in values],
+        F.lead("_first").over(across).alias("_next_blk"),
+    )
+    cond = [local[k].eqNullSafe(carries[f"_k_{k}"]) for k in keys] + [local["_blk"] == carries["_k_blk"]]
+    joined = local.join(carries, cond, "inner")
+    return joined.select(
+        *keys,
+        order_col,
+        *[(F.col(f"_in_{v}") + F.col(f"_carry_{v}")).alias(v) for v in values],
+        F.coalesce(F.col("_next_in"), F.col("_next_blk")).alias("next_pos"),
+    )
