@@ -238,11 +238,15 @@ def sliding_bursts(
     return final_counts(events, size, slide, delay, lateness, ("type",), threshold)
 
 
-def lateness_profile(events: DataFrame, size: int = SIZE) -> DataFrame:
-    """Per type: events, events behind the watermark, largest lag, events dropped."""
-    marked = classified_events(events, size)
+def lateness_profile(events: DataFrame, size: int = SIZE, keys: Sequence[str] = ("type",)) -> DataFrame:
+    """Per key: events, events behind the watermark, largest lag, events dropped.
+
+    The watermark is shared by all keys, so a key's figures say how far its
+    events trail everything that arrived before them.
+    """
+    marked = classified_events(events, size, keys=keys)
     behind = F.col("wm").isNotNull() & (F.col("ts_s") < F.col("wm"))
-    return marked.groupBy("type").agg(
+    return marked.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count(F.when(behind, 1)).alias("n_behind"),
         F.max(F.when(behind, F.col("wm") - F.col("ts_s"))).cast("bigint").alias("max_lag"),

@@ -239,3 +239,14 @@ def arrival_lag_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """Interactions stored more than once, with copies and first and last arrival."""
     return quality.duplicate_interactions(_interactions(spark, folder))
+
+
+def deduplicated_tumbling_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Minute bursts by plain count, with each repeated interaction also counted once."""
+    return quality.deduplicated_tumbling_bursts(_interactions(spark, folder))
+
+
+def collector_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw log file: lines behind the shared watermark, largest lag, lines dropped."""
+    lines = read_activity_lines(spark, table_path(folder, "activity_lines"))
+    return quality.collector_lateness(log_lines.parse_lines(lines))

@@ -11,6 +11,7 @@ from .oracle import assert_same_rows, duck, reference_sql
 QUERIES = [
     "quarantine_lines",
     "log_validation_summary",
+    "collector_lateness",
     "valid_prefix",
     "tumbling_bursts_job",
     "sliding_bursts_job",
