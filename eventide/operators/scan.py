@@ -56,7 +56,12 @@ def running_aggregate(
 
 
 def keyed_running_sums(
-    df: DataFrame, keys: Sequence[str], order_col: str, value_cols: Sequence[str], block_width: int = 3600
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    value_cols: Sequence[str],
+    block_width: int = 3600,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Per key, inclusive running sums of ``value_cols`` in ``order_col`` order,
     plus ``next_pos``: the next ``order_col`` value of the same key (null for the last).
@@ -65,6 +70,7 @@ def keyed_running_sums(
     key spanning a long order range is spread over many tasks; each block's
     totals and first position are carried across blocks on the small table
     of blocks.  ``order_col`` must be unique per key; keys may be null.
+    Columns named in ``extra`` are passed through unchanged.
     """
     keys = list(keys)
     values = list(value_cols)
@@ -75,6 +81,7 @@ def keyed_running_sums(
         *keys,
         "_blk",
         order_col,
+        *extra,
         *[F.sum(v).over(upto).alias(f"_in_{v}") for v in values],
         F.lead(order_col).over(inner).alias("_next_in"),
     )
@@ -94,6 +101,7 @@ def keyed_running_sums(
     return joined.select(
         *keys,
         order_col,
+        *extra,
         *[(F.col(f"_in_{v}") + F.col(f"_carry_{v}")).alias(v) for v in values],
         F.coalesce(F.col("_next_in"), F.col("_next_blk")).alias("next_pos"),
     )

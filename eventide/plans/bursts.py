@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import event_ms, event_time, window_start
 from ..operators.coverage import coverage_segments, coverage_segments_multi, expand_segments
+from ..operators.scan import keyed_running_sums
 from ..operators.watermark import arrived_before, attach_window_thresholds, with_watermark, with_window_status
 from ..operators.windows import DROPPED, LATE, ON_TIME, status, with_tumbling_window, with_window_ranges
 from ..sources.tables import timed_events
@@ -148,13 +149,25 @@ def top_windows(events: DataFrame, n: int = 10, size: int = SIZE) -> DataFrame:
 def burst_episodes(
     events: DataFrame, size: int = SIZE, slide: int = 1, threshold: int = THRESHOLD
 ) -> DataFrame:
-    """Maximal runs of consecutive sliding burst windows per type."""
+    """Maximal runs of consecutive sliding burst windows per type.
+
+    Burst segments (runs of window indexes with one count above the
+    threshold) do not overlap within a type.  A segment starts an episode
+    unless a burst segment of its type ends just before it, found by an
+    equi-join on the boundary; episodes are numbered by a block-wise running
+    count of starts, so a type with bursts over a long span is spread over
+    many tasks rather than ordered in one.
+    """
     segments = sliding_count_segments(events, size, slide, ("type",)).where(F.col("value") > F.lit(threshold))
-    order = Window.partitionBy("type").orderBy("seg_lo")
-    marked = segments.withColumn(
-        "starts", F.when(F.lag("seg_hi").over(order) == F.col("seg_lo") - F.lit(1), F.lit(0)).otherwise(F.lit(1))
-    ).withColumn("episode", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return marked.groupBy("type", "episode").agg(
+    before = segments.select(F.col("type").alias("_p_type"), (F.col("seg_hi") + F.lit(1)).alias("_p_next"))
+    joined = segments.join(
+        before, F.col("type").eqNullSafe(F.col("_p_type")) & (F.col("seg_lo") == F.col("_p_next")), "left"
+    )
+    marked = joined.select(
+        "type", "seg_lo", "seg_hi", "value", F.when(F.col("_p_next").isNull(), F.lit(1)).otherwise(F.lit(0)).alias("starts")
+    )
+    numbered = keyed_running_sums(marked, ["type"], "seg_lo", ["starts"], extra=["seg_hi", "value"])
+    return numbered.groupBy("type", F.col("starts").alias("episode")).agg(
         (F.min("seg_lo") * F.lit(slide)).alias("episode_start"),
         (F.max("seg_hi") * F.lit(slide) + F.lit(size)).alias("episode_end"),
         F.sum(F.col("seg_hi") - F.col("seg_lo") + F.lit(1)).cast("bigint").alias("n_windows"),

@@ -109,3 +109,32 @@ def test_window_report_modes(spark):
     assert final == [(0, 4), (60, 4)]
     log = rows(bursts.window_report(ev, threshold=3, lateness=30, emit="log"), "window_start", "cnt", "firing")
     assert log == [(0, 4, "late"), (60, 4, "on_time")]
+
+
+def test_burst_episodes_across_blocks(spark):
+    # Two events a second for 201 seconds around second 3600 (a block edge of
+    # the running count), and a second type with two runs split by a quiet gap.
+    data = [(t, "RT") for t in range(3500, 3701) for _ in range(2)]
+    data += [(t, "MT") for t in list(range(3580, 3640)) + list(range(3700, 3760)) for _ in range(2)]
+    data += [(t, None) for t in range(7190, 7260) for _ in range(2)]
+    df = bursts.burst_episodes(events(spark, data))
+    cols = ("type", "episode_start", "episode_end", "n_windows", "peak_cnt")
+    got = sorted((tuple(r[c] for c in cols) for r in df.collect()), key=lambda r: (r[0] or "", r[1:]))
+
+    per = {}
+    for t, kind in data:
+        for s in range(t - 59, t + 1):
+            per[(kind, s)] = per.get((kind, s), 0) + 1
+    hot = sorted(((k, s, c) for (k, s), c in per.items() if c > 100), key=lambda r: (r[0] or "", r[1]))
+    expected, run = [], None
+    for kind, s, c in hot:
+        if run and run[0] == kind and run[2] == s - 1:
+            run = [kind, run[1], s, run[3] + 1, max(run[4], c)]
+        else:
+            if run:
+                expected.append(run)
+            run = [kind, s, s, 1, c]
+    expected.append(run)
+    expected = sorted(((k, lo, hi + 60, n, peak) for k, lo, hi, n, peak in expected), key=lambda r: (r[0] or "", r[1:]))
+    assert got == expected
+    assert len([e for e in expected if e[0] == "MT"]) == 2
