@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import event_ms, event_time, window_start
 from ..operators.coverage import coverage_segments, coverage_segments_multi, expand_segments
 from ..operators.scan import keyed_running_sums
+from ..session import ensure_checkpoint_dir
 from ..operators.watermark import arrived_before, attach_window_thresholds, with_watermark, with_window_status
 from ..operators.windows import DROPPED, LATE, ON_TIME, status, with_tumbling_window, with_window_ranges
 from ..sources.tables import timed_events
@@ -156,9 +157,17 @@ def burst_episodes(
     unless a burst segment of its type ends just before it, found by an
     equi-join on the boundary; episodes are numbered by a block-wise running
     count of starts, so a type with bursts over a long span is spread over
-    many tasks rather than ordered in one.
+    many tasks rather than ordered in one.  The burst segments (bounded by
+    the event-time span times the number of types) are written once to the
+    session's checkpoint folder, since the join and the running count each
+    read them twice.
     """
-    segments = sliding_count_segments(events, size, slide, ("type",)).where(F.col("value") > F.lit(threshold))
+    ensure_checkpoint_dir(events.sparkSession)
+    segments = (
+        sliding_count_segments(events, size, slide, ("type",))
+        .where(F.col("value") > F.lit(threshold))
+        .checkpoint(eager=True)
+    )
     before = segments.select(F.col("type").alias("_p_type"), (F.col("seg_hi") + F.lit(1)).alias("_p_next"))
     joined = segments.join(
         before, F.col("type").eqNullSafe(F.col("_p_type")) & (F.col("seg_lo") == F.col("_p_next")), "left"
