@@ -115,6 +115,28 @@ def type_breakdown(events: DataFrame, size: int = SIZE) -> DataFrame:
     return tumbling_counts(events, size, keys=("user_a", "type"))
 
 
+def burst_share_by_user(events: DataFrame, size: int = SIZE, threshold: int = THRESHOLD) -> DataFrame:
+    """Minute bursts per type (every event counted) with the number of acting
+    users behind each and the busiest user's count and share.
+
+    A burst carried by one user (``top_share`` near 1) points at an automated
+    account; a low share at broad activity.  Ties for the busiest user go to
+    the smallest ``user_a``.  Both groupings are partial aggregates, so a hot
+    user or type is combined map-side before it moves.
+    """
+    per_user = tumbling_counts(events, size, keys=("type", "user_a")).withColumnRenamed("cnt", "n")
+    rank = F.struct(F.col("n"), (-F.col("user_a").cast("bigint")).alias("u"))
+    grouped = per_user.groupBy("window_start", "window_end", "type").agg(
+        F.sum("n").alias("cnt"),
+        F.count(F.lit(1)).alias("n_users"),
+        F.max_by("user_a", rank).alias("top_user"),
+        F.max("n").alias("top_user_cnt"),
+    )
+    return grouped.where(F.col("cnt") > F.lit(threshold)).withColumn(
+        "top_share", F.col("top_user_cnt") / F.col("cnt")
+    )
+
+
 def weighted_reduce(events: DataFrame, size: int = SIZE) -> DataFrame:
     """Per window and type: time of the first arrival and the sum of unit weights."""
     view = input_view(events)

@@ -250,3 +250,8 @@ def collector_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw log file: lines behind the shared watermark, largest lag, lines dropped."""
     lines = read_activity_lines(spark, table_path(folder, "activity_lines"))
     return quality.collector_lateness(log_lines.parse_lines(lines))
+
+
+def burst_share_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Minute bursts per type with the acting users behind them and the busiest one's share."""
+    return bursts.burst_share_by_user(_interactions(spark, folder))

@@ -63,3 +63,17 @@ def test_collector_lateness_uses_the_log_wide_watermark(spark):
     expected = sorted((f, *s) for f, s in stats.items())
     assert got == expected
     assert got == [("a.log", 3, 0, None, 0), ("b.log", 3, 3, 81, 2)]
+
+
+def test_burst_share_by_user_breaks_ties_by_smallest_user(spark):
+    from eventide.plans import bursts
+
+    # Minute 0: users 9 and 4 send 40 each, 30 other users one each (110);
+    # minute 1: one user sends 101; minute 2 stays at 100 and is no burst.
+    rows = [(i, 9, 1, 10, "RT") for i in range(40)] + [(100 + i, 4, 1, 20, "RT") for i in range(40)]
+    rows += [(200 + i, 1000 + i, 1, 30, "RT") for i in range(30)]
+    rows += [(300 + i, 5, 1, 61, "MT") for i in range(101)]
+    rows += [(500 + i, 6, 1, 130, "MT") for i in range(100)]
+    df = bursts.burst_share_by_user(spark.createDataFrame(rows, SCHEMA))
+    got = sorted(tuple(r) for r in df.collect())
+    assert got == [(0, 60, "RT", 110, 32, 4, 40, 40 / 110), (60, 120, "MT", 101, 1, 5, 101, 1.0)]
