@@ -153,6 +153,11 @@ def _parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return log_lines.parse_lines(read_activity_lines(spark, table_path(folder, "activity_lines")))
 
 
+def parse_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid line as a typed interaction; invalid lines are skipped."""
+    return log_lines.typed_lines(_parsed_lines(spark, folder))
+
+
 def valid_prefix(spark: SparkSession, folder: str) -> DataFrame:
     """Typed lines before the first invalid line, as a stopping reader sees them."""
     return log_lines.valid_prefix(_parsed_lines(spark, folder))

@@ -12,6 +12,7 @@ QUERIES = [
     "quarantine_lines",
     "log_validation_summary",
     "collector_lateness",
+    "parse_lines",
     "valid_prefix",
     "tumbling_bursts_job",
     "sliding_bursts_job",
