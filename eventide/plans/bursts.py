@@ -445,6 +445,38 @@ def window_report(
 LAG_BUCKETS = (("1-30", 1, 30), ("31-60", 31, 60), ("61-180", 61, 180), ("181+", 181, None))
 
 
+def watermark_jumps(events: DataFrame, min_jump: int = 30) -> DataFrame:
+    """Events that push the shared watermark ahead by more than ``min_jump``
+    seconds, and what followed while their time was the watermark.
+
+    The default matches the 30 seconds of delay or allowed lateness the
+    jobs use: a larger jump closes windows that events still in flight
+    needed.
+
+    ``n_behind`` counts the events that arrived while the jump's time was the
+    watermark and lay behind it, ``max_lag`` how far at most.  Watermark
+    values only grow, so each value belongs to the one event that set it and
+    the follow-up counts join on that value; no range join and no ordering
+    of events is needed.  A sender with a skewed clock shows up as a large
+    jump with many events behind it.
+    """
+    marked = with_watermark(events.select("seq", "ts_s", "type"))
+    jump = F.col("ts_s") - F.col("wm")
+    jumps = marked.where(F.col("wm").isNotNull() & (jump > F.lit(min_jump))).select(
+        "seq", "ts_s", "type", F.col("wm").alias("prior_wm"), jump.alias("jump_s")
+    )
+    behind = (
+        marked.where(F.col("ts_s") < F.col("wm"))
+        .groupBy(F.col("wm").alias("set_by"))
+        .agg(F.count(F.lit(1)).alias("n_behind"), F.max(F.col("wm") - F.col("ts_s")).alias("max_lag"))
+    )
+    joined = jumps.join(behind, jumps["ts_s"] == behind["set_by"], "left")
+    return joined.select(
+        "seq", "ts_s", "type", "prior_wm", "jump_s",
+        F.coalesce(F.col("n_behind"), F.lit(0)).alias("n_behind"), F.col("max_lag").cast("bigint").alias("max_lag"),
+    )
+
+
 def arrival_lag_histogram(events: DataFrame) -> DataFrame:
     """Per type, events by how far behind the watermark they arrived.
 

@@ -260,3 +260,8 @@ def collector_lateness(spark: SparkSession, folder: str) -> DataFrame:
 def burst_share_by_user(spark: SparkSession, folder: str) -> DataFrame:
     """Minute bursts per type with the acting users behind them and the busiest one's share."""
     return bursts.burst_share_by_user(_interactions(spark, folder))
+
+
+def watermark_jumps(spark: SparkSession, folder: str) -> DataFrame:
+    """Events pushing the watermark ahead by over 30 s, with the events left behind."""
+    return bursts.watermark_jumps(_interactions(spark, folder))

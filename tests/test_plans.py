@@ -12,7 +12,7 @@ from eventide.plans import catalog
 BATCH_QUERIES = [
     "input_view", "tumbling_counts", "sliding_counts", "type_breakdown", "weighted_reduce", "watermark_trace",
     "arrival_lag_histogram", "duplicate_interactions", "deduplicated_tumbling_bursts", "collector_lateness",
-    "burst_share_by_user",
+    "burst_share_by_user", "watermark_jumps",
     "tumbling_bursts", "sliding_bursts", "delayed_bursts", "dropped_events", "late_final_counts",
     "late_final_bursts", "correction_log", "late_bursts", "window_status_counts", "lateness_profile",
     "lateness_sweep", "first_alerts", "late_sliding_bursts", "sliding_correction_log", "peak_window_per_type",

@@ -77,3 +77,30 @@ def test_burst_share_by_user_breaks_ties_by_smallest_user(spark):
     df = bursts.burst_share_by_user(spark.createDataFrame(rows, SCHEMA))
     got = sorted(tuple(r) for r in df.collect())
     assert got == [(0, 60, "RT", 110, 32, 4, 40, 40 / 110), (60, 120, "MT", 101, 1, 5, 101, 1.0)]
+
+
+def test_watermark_jumps_count_events_left_behind(spark):
+    from eventide.plans import bursts
+
+    # arrival order: a jump of 50 s at seq 3, two events behind it, a small
+    # step at seq 6, then a jump of 100 s with one event behind it; a null
+    # time never moves the watermark.
+    data = [(1, 100), (2, 105), (3, 155), (4, 120), (5, 150), (6, 160), (7, None), (8, 260), (9, 200), (10, 261)]
+    rows = [(seq, 1, 2, ts, "RT") for seq, ts in data]
+    got = sorted(tuple(r) for r in bursts.watermark_jumps(spark.createDataFrame(rows, SCHEMA)).collect())
+
+    timed = [(s, t) for s, t in data if t is not None]
+    expected = []
+    for i, (seq, ts) in enumerate(timed):
+        if i == 0:
+            continue
+        wm = max(t for _, t in timed[:i])
+        if ts - wm > 30:
+            later = []
+            for j in range(i + 1, len(timed)):
+                wm_j = max(t for _, t in timed[:j])
+                if wm_j == ts and timed[j][1] < wm_j:
+                    later.append(wm_j - timed[j][1])
+            expected.append((seq, ts, "RT", wm, ts - wm, len(later), max(later) if later else None))
+    assert got == sorted(expected)
+    assert got == [(3, 155, "RT", 105, 50, 2, 35), (8, 260, "RT", 160, 100, 1, 60)]
