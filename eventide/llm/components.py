@@ -1,0 +1,41 @@
+"""Connected components of a link table by repeated contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from .shared import written
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Component of every linked node: node, component (the same for all that links reach).
+
+    ``links`` has integer columns a and b.  Each round hangs every node under
+    its smallest neighbour, shortens the way to the root twice, and replaces
+    both ends of each link by their roots, so links inside a component vanish.
+    Joins read written tables only, which lets Spark split a node that a large
+    share of the links names.
+    """
+    found = None
+    while not links.isEmpty():
+        ends = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
+        parents = ends.groupBy(F.col("e.a").alias("node")).agg(F.min("e.b").alias("other"))
+        parents = written(parents.select("node", F.least("node", "other").alias("parent")), "parents")
+        for _ in range(2):
+            above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
+            parents = written(parents.join(above, "parent").select("node", F.col("above").alias("parent")), "parents")
+        if found is None:
+            found = parents.withColumnRenamed("parent", "component")
+        else:
+            higher = parents.withColumnRenamed("node", "component")
+            found = found.join(higher, "component", "left").select("node", F.coalesce("parent", "component").alias("component"))
+            found = written(found, "components")
+        roots = written(
+            links.join(parents.toDF("a", "root"), "a").select(F.col("root").alias("a"), "b"), "half-contracted"
+        )
+        links = roots.join(parents.toDF("b", "root"), "b").select("a", F.col("root").alias("b"))
+        links = written(links.where("a <> b").distinct(), "contracted")
+    if found is None:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return found
