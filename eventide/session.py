@@ -68,6 +68,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return made
 
 
+def ready(spark: SparkSession) -> SparkSession:
+    """Give the session a work folder and let its Python workers import this package.
+
+    The second part matters where the package runs from a source folder that
+    is not on the workers' path; an installed package is found anyway.
+    """
+    ensure_checkpoint_dir(spark)
+    source = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if source not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([source, *filter(None, paths)])
+    return spark
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh path under the shared work folder, unique to this call."""
     root = ensure_checkpoint_dir(spark)
