@@ -33,6 +33,8 @@ def remember(arrivals: DataFrame, path: str, job: str) -> DataFrame:
     """
     session = arrivals.sparkSession.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Else every state partition reserves 4 MB of disk, however little it holds.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keep = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "row_id")).alias("keep")
     seen = (
