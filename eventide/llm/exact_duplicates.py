@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import work_path
-from .shared import BLANKS, numbered, written
+from .shared import BLANKS, numbered, scratch_path, written
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -66,11 +65,11 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", digest_bits: int =
     landed = rows.withColumn("digest", digest).withColumn("row_id", F.monotonically_increasing_id())
     settled = None
     while landed is not None:
-        path = work_path(docs.sparkSession, "landed")
+        path = scratch_path(docs.sparkSession, "landed")
         landed.write.parquet(path)
         landed = docs.sparkSession.read.schema(landed.schema).parquet(path)
         state = written(
-            remember(landed.select("id", "digest", "row_id"), path, work_path(docs.sparkSession, "seen")), "seen"
+            remember(landed.select("id", "digest", "row_id"), path, scratch_path(docs.sparkSession, "seen")), "seen"
         )
         met = landed.join(state, "digest").select(
             "id", "row_id", "sha", "digest", "keep", F.when(F.col("copies") > 1, F.col("text")).alias("text")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,13 +29,43 @@ def literal_table(spark: SparkSession, columns: Sequence[str], rows: Iterable[Se
     return spark.range(1).select(F.inline(F.array(*fields)))
 
 
+# Lists that take note of the intermediate folders made while they are here.
+_notes: list[list[str]] = []
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path in the session's shared work folder for intermediate data."""
+    path = work_path(spark, name)
+    for made in _notes:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def noting_scratch(made: list[str]) -> Iterator[None]:
+    """Add every intermediate folder that operators make inside to ``made``."""
+    _notes.append(made)
+    try:
+        yield
+    finally:
+        _notes.remove(made)
+
+
+def remove_scratch(made: list[str]) -> None:
+    """Delete noted folders; only once all results that read them are saved."""
+    while made:
+        store, path = fs.FileSystem.from_uri(made.pop())
+        if store.get_file_info(path).type == fs.FileType.Directory:
+            store.delete_dir(path)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` saved in the session's shared work folder and read back.
 
     Cuts the lineage, fixes values that depend on how rows were dealt out, and
     survives the loss of any executor.
     """
-    path = work_path(df.sparkSession, name)
+    path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

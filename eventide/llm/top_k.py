@@ -20,8 +20,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import work_path
-from .shared import written
+from .shared import scratch_path, written
 
 LEAF = 512
 SHARD_ROWS = 50_000
@@ -155,7 +154,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, scale: int = 64, id_
     if largest is not None and largest >= EXACT:
         raise ValueError("components are too large for exact scores; use a smaller scale")
     width = width or 0
-    folder = work_path(spark, "ball-trees")
+    folder = scratch_path(spark, "ball-trees")
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = [b for b in batches if b.num_rows]
