@@ -74,6 +74,23 @@ def coverage_segments_multi(
     )
 
 
+# Numbers that one row expands to at most.
+RANGE_ROWS = 10_000
+
+
+def expand_ranges(ranges: DataFrame, first: str, last: str, out: str) -> DataFrame:
+    """One row per whole number from ``first`` to ``last``, in column ``out``; none if last < first.
+
+    Long ranges are cut into short ones and spread over tasks before they are
+    expanded, so one row with millions of numbers is no single task's work.
+    """
+    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = F.expr(f"sequence(`{first}`, `{last}`, {RANGE_ROWS}L)")
+    short = ranges.where(F.col(first) <= F.col(last)).withColumn("_from", F.explode(cuts)).repartition(tasks)
+    ends = F.least(F.col(last), F.col("_from") + F.lit(RANGE_ROWS - 1))
+    return short.withColumn(out, F.explode(F.sequence(F.col("_from"), ends))).drop("_from", first, last)
+
+
 def expand_segments(segments: DataFrame, keys: Sequence[str], pos: str = "pos") -> DataFrame:
     """One row per covered position: keys, pos, value."""
     return segments.select(

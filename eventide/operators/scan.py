@@ -49,7 +49,9 @@ def running_aggregate(
     totals = blocked.groupBy("_blk").agg(agg(value_col).alias("_tot"))
     carry_w = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carries = totals.select("_blk", agg("_tot").over(carry_w).alias("_carry"))
-    joined = blocked.join(carries, "_blk", "left")
+    carries = carries.withColumnRenamed("_blk", "_of")
+    # Null-safe, so that no filter keeps Spark from sharing the shuffle below both sides.
+    joined = blocked.join(carries, F.col("_blk").eqNullSafe(F.col("_of")), "left").drop("_of")
     return joined.withColumn(out_col, _combine(how, F.col("_inner"), F.col("_carry"))).drop(
         "_blk", "_ord", "_inner", "_carry"
     )
@@ -96,7 +98,7 @@ def keyed_running_sums(
         *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_carry_{v}") for v in values],
         F.lead("_first").over(across).alias("_next_blk"),
     )
-    cond = [local[k].eqNullSafe(carries[f"_k_{k}"]) for k in keys] + [local["_blk"] == carries["_k_blk"]]
+    cond = [local[k].eqNullSafe(carries[f"_k_{k}"]) for k in keys] + [local["_blk"].eqNullSafe(carries["_k_blk"])]
     joined = local.join(carries, cond, "inner")
     return joined.select(
         *keys,

@@ -24,6 +24,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
 from .scan import running_aggregate
 
 # Largest lookup table (estimated bytes) shipped to every task as a broadcast.
@@ -35,6 +36,16 @@ MAX_RECORDS_PER_CELL = 32
 CELL_LIMIT = 8_000_000
 
 
+def saved(helper: DataFrame) -> DataFrame:
+    """A small helper table, computed once and kept in the checkpoint folder.
+
+    Not cached: Spark would match the cache to later reads of the same path
+    and answer from it after files have been added.
+    """
+    ensure_checkpoint_dir(helper.sparkSession)
+    return helper.checkpoint(eager=True)
+
+
 def arrival_by_second(events: DataFrame, time_col: str = "ts_s", order_col: str = "seq") -> DataFrame:
     """First and last arrival per event second (rows with null time skipped)."""
     return (
@@ -61,10 +72,9 @@ class WatermarkIndex:
     def __init__(self, events: DataFrame, time_col: str = "ts_s", order_col: str = "seq", records_per_cell: int = 1):
         self.time_col = time_col
         self.order_col = order_col
-        # Both tables are bounded by the number of distinct event seconds; they
-        # are cached (recomputable from the scan if an executor is lost).
-        per_second = arrival_by_second(events, time_col, order_col).cache()
-        records = watermark_records(per_second).cache()
+        # Both tables are bounded by the number of distinct event seconds.
+        per_second = saved(arrival_by_second(events, time_col, order_col))
+        records = saved(watermark_records(per_second))
         stats = records.agg(F.count(F.lit(1)).alias("n")).crossJoin(
             per_second.agg(F.min("first_seq").alias("lo"), F.max("last_seq").alias("hi"))
         ).first()
@@ -156,25 +166,15 @@ def first_arrival_at_or_after(per_second: DataFrame, points: DataFrame) -> DataF
     """For each query time ``x`` in ``points`` (column ``x`` plus any tags), the
     smallest ``seq`` among events at or after ``x`` (``first_after``; null if none).
 
-    Data seconds and query points are merged into one ordered table and a
-    running minimum is taken from the latest time backwards; at equal times
-    the data second comes first, so ``sec == x`` counts.
+    Data seconds and query points are merged into one row per time and a
+    running minimum is taken from the latest time backwards.  Points without a
+    time (past the largest one that fits) get null.
     """
-    tags = [c for c in points.columns if c != "x"]
-    data = per_second.select(
-        (F.col("sec") * F.lit(2) + F.lit(1)).alias("_key"),
-        F.col("first_seq").alias("_v"),
-        *[F.lit(None).cast(points.schema[c].dataType).alias(c) for c in tags],
-        F.lit(False).alias("_q"),
-    )
-    queries = points.select(
-        (F.col("x") * F.lit(2)).alias("_key"), F.lit(None).cast("bigint").alias("_v"), *tags, F.lit(True).alias("_q")
-    )
-    merged = running_aggregate(
-        data.unionByName(queries), "_key", "_v", "first_after", how="min", exclusive=False, descending=True,
-        block_width=2 * 3600,
-    )
-    return merged.where(F.col("_q")).select((F.col("_key") / F.lit(2)).cast("bigint").alias("x"), *tags, "first_after")
+    data = per_second.select(F.col("sec").alias("_at"), F.col("first_seq").alias("_v"))
+    asked = points.select(F.col("x").alias("_at"), F.lit(None).cast("bigint").alias("_v")).where(F.col("_at").isNotNull())
+    times = data.unionByName(asked).groupBy("_at").agg(F.min("_v").alias("_v"))
+    running = running_aggregate(times, "_at", "_v", "first_after", how="min", exclusive=False, descending=True, block_width=3600)
+    return points.join(running.select("_at", "first_after"), F.col("x") == F.col("_at"), "left").drop("_at")
 
 
 def window_thresholds(events: DataFrame, size: int, offsets: dict[str, int], order_col: str = "seq") -> DataFrame:
@@ -186,12 +186,12 @@ def window_thresholds(events: DataFrame, size: int, offsets: dict[str, int], ord
     tumbling-window status needs no per-event watermark.  The table has one
     row per window in the event-time span, however many events there are.
     """
-    per_second = arrival_by_second(events, "ts_s", order_col).cache()
+    per_second = saved(arrival_by_second(events, "ts_s", order_col))
     starts = per_second.select((F.col("sec") - F.pmod(F.col("sec"), F.lit(size))).alias("window_start")).distinct()
     points = None
     for name, offset in offsets.items():
         p = starts.select(
-            (F.col("window_start") + F.lit(size + offset)).alias("x"), "window_start", F.lit(name).alias("name")
+            F.try_add("window_start", F.lit(size + offset)).alias("x"), "window_start", F.lit(name).alias("name")
         )
         points = p if points is None else points.unionByName(p)
     found = first_arrival_at_or_after(per_second, points)
@@ -206,11 +206,11 @@ def attach_window_thresholds(
     timed: DataFrame, size: int, offsets: dict[str, int], order_col: str = "seq"
 ) -> DataFrame:
     """Add window_start, window_end and one threshold column per offset name."""
-    thresholds = window_thresholds(timed, size, offsets, order_col).cache()
+    thresholds = saved(window_thresholds(timed, size, offsets, order_col))
     if thresholds.count() <= BROADCAST_WINDOW_ROWS:
         thresholds = F.broadcast(thresholds)
     start = F.col("ts_s") - F.pmod(F.col("ts_s"), F.lit(size))
-    keyed = timed.withColumn("window_start", start).withColumn("window_end", F.col("window_start") + F.lit(size))
+    keyed = timed.withColumn("window_start", start).withColumn("window_end", F.try_add("window_start", F.lit(size)))
     return keyed.join(thresholds, "window_start", "left")
 
 

@@ -29,7 +29,7 @@ DROPPED = "dropped"
 def with_tumbling_window(df: DataFrame, size: int = 60, ts: str = "ts_s") -> DataFrame:
     """Add window_start and window_end of the tumbling window holding ``ts``."""
     start = window_start(ts, size)
-    return df.withColumn("window_start", start).withColumn("window_end", F.col("window_start") + F.lit(size))
+    return df.withColumn("window_start", start).withColumn("window_end", F.try_add("window_start", F.lit(size)))
 
 
 def status(wm: str | Column, end: str | Column, lateness: int = 0) -> Column:

@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import event_ms, event_time, window_start
-from ..operators.coverage import coverage_segments, coverage_segments_multi, expand_segments
+from ..operators.coverage import coverage_segments, coverage_segments_multi, expand_ranges, expand_segments
 from ..operators.scan import keyed_running_sums
 from ..session import ensure_checkpoint_dir
-from ..operators.watermark import arrived_before, attach_window_thresholds, with_watermark, with_window_status
+from ..operators.watermark import arrived_before, attach_window_thresholds, saved, with_watermark, with_window_status
 from ..operators.windows import DROPPED, LATE, ON_TIME, status, with_tumbling_window, with_window_ranges
 from ..sources.tables import timed_events
 
@@ -376,26 +376,47 @@ def correction_log(
     counts = window_emission_counts(events, size, slide, delay, lateness, min_total=threshold)
     floor = 0 if threshold is None else threshold
     on, late = F.col("on_cnt"), F.col("late_cnt")
-    first = F.greatest(on + F.lit(1), F.lit(floor + 1))
-
-    def emission(cnt, firing):
-        return F.struct(cnt.cast("bigint").alias("cnt"), F.lit(firing).alias("firing"))
-
-    none = F.array().cast("array<struct<cnt:bigint,firing:string>>")
-    on_part = F.when(on > F.lit(floor), F.array(emission(on, ON_TIME))).otherwise(none)
-    late_part = F.when(
-        on + late >= first, F.transform(F.sequence(first, on + late), lambda c: emission(c, LATE))
-    ).otherwise(none)
-    rows = counts.select("k", "type", F.explode(F.concat(on_part, late_part)).alias("e"))
-    return rows.select(
+    counts = counts.select(
+        "k",
+        "type",
+        on.cast("bigint").alias("on_cnt"),
+        F.greatest(on + F.lit(1), F.lit(floor + 1)).cast("bigint").alias("_first"),
+        (on + late).cast("bigint").alias("_last"),
+    )
+    # Read twice below; small, one row per window and type.
+    counts = saved(counts)
+    on_time = counts.where(on > F.lit(floor)).select("k", "type", on.alias("cnt"), F.lit(ON_TIME).alias("firing"))
+    later = expand_ranges(counts.drop("on_cnt"), "_first", "_last", "cnt").withColumn("firing", F.lit(LATE))
+    return on_time.unionByName(later).select(
         (F.col("k") * F.lit(slide)).alias("window_start"),
         (F.col("k") * F.lit(slide) + F.lit(size)).alias("window_end"),
         "type",
-        F.col("e.cnt").alias("cnt"),
-        F.col("e.firing").alias("firing"),
+        "cnt",
+        "firing",
     )
 
 
+def bursts_of_logs(lines: DataFrame, size: int = SIZE, threshold: int = THRESHOLD) -> DataFrame:
+    """Tumbling bursts per type over several logs, each with a zero-delay watermark of its own.
+
+    ``lines`` has file_name, line_no, ts_s and type.  Files in one folder are
+    one log in order of name and line.  An event counts unless an earlier
+    line of its log lies at or past its window's end.  The running maximum
+    inside a file comes from the file's lines, the one before it from a table
+    with one row per file.
+    """
+    log = F.regexp_extract("file_name", "^(.*)/", 1)
+    before = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    files = lines.groupBy("file_name").agg(F.max("ts_s").alias("_top"))
+    earlier = Window.partitionBy(log).orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select(F.col("file_name").alias("_file"), F.max("_top").over(earlier).alias("_carry"))
+    events = lines.withColumn("_within", F.max("ts_s").over(before)).join(files, F.col("file_name") == F.col("_file"))
+    marked = with_tumbling_window(events, size).withColumn("wm", F.greatest("_within", "_carry"))
+    counted = marked.where(F.col("wm").isNull() | (F.col("wm") < F.col("window_end")))
+    counts = counted.groupBy("window_start", "window_end", "type").agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.where(F.col("cnt") > F.lit(threshold))
+
+
 def first_alerts(events: DataFrame, size: int = SIZE, lateness: int = 30, threshold: int = THRESHOLD) -> DataFrame:
     """The first emission of the correction log above ``threshold`` per window and type.
 

@@ -164,8 +164,10 @@ def valid_prefix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strict_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed lines; evaluating the result fails, naming a line, if any line is invalid."""
-    return log_lines.strict_lines(_parsed_lines(spark, folder))
+    """Typed lines, or an error naming an invalid line with nothing written or returned."""
+    out = work_path(spark, "strict-parse")
+    jobs.strict_parse_job(spark, table_path(folder, "activity_lines"), out)
+    return spark.read.parquet(out)
 
 
 def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,7 +206,7 @@ def late_bursts_job(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_tumbling_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Recount minute bursts with nothing dropped and replace the span in a results table."""
     results = work_path(spark, "backfill-tumbling")
-    jobs.backfill_job(spark, table_path(folder, "interactions"), results, sliding=False)
+    jobs.backfill_job(spark, table_path(folder, "interactions"), results)
     return jobs.read_span_results(spark, results)
 
 
@@ -219,7 +221,7 @@ def report_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Published burst rows rendered as report lines and written as text."""
     out = work_path(spark, "report")
     jobs.report_job(spark, table_path(folder, "published_bursts"), out)
-    return spark.read.text(out)
+    return spark.read.option("lineSep", "\n").text(out)
 
 
 def burst_upsert_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,6 +68,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return made
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store ``path`` names; other failures raise."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder the caller has made itself in this run."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def ready(spark: SparkSession) -> SparkSession:
     """Give the session a work folder and let its Python workers import this package.
 

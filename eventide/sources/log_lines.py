@@ -23,7 +23,8 @@ REASON_USER_A = "user_a"
 REASON_USER_B = "user_b"
 REASON_TS = "ts_s"
 
-_INTEGER = "^[+-]?[0-9]+$"
+# ``\\z`` and not ``$``, which also matches before a final line terminator.
+_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def _field(parts: Column, i: int) -> Column:

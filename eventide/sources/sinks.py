@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import report_line
+from ..session import ensure_checkpoint_dir, path_exists
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -17,20 +18,37 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def with_span_hour(df: DataFrame, start_col: str = "window_start") -> DataFrame:
-    """Add ``span_hour``: the epoch hour of the window start, the results' partition key."""
-    return df.withColumn("span_hour", F.col(start_col) - F.pmod(F.col(start_col), F.lit(3600)))
+def _hour(second: str) -> Column:
+    return F.col(second) - F.pmod(F.col(second), F.lit(3600))
 
 
-def overwrite_span(df: DataFrame, path: str, start_col: str = "window_start") -> None:
-    """Replace the hour partitions of a results table that ``df`` covers.
+def read_span(spark: SparkSession, path: str) -> DataFrame:
+    """Results written by :func:`overwrite_span`."""
+    return spark.read.parquet(path).where(F.col("window_start").isNotNull()).drop("span_hour")
 
-    Hours outside the recomputed span keep their rows (dynamic partition
-    overwrite), so a backfill of one day never touches the others.
+
+def overwrite_span(df: DataFrame, path: str, start: int, end: int) -> None:
+    """Replace the windows of a results table that lie wholly in ``[start, end)``.
+
+    ``df`` has window_start and window_end and may hold further windows, which
+    are left out.  The table is partitioned by hour of window start; windows
+    of the span's edge hours that reach outside it are written back.  Every
+    hour of the span gets a row without a window, so hours that have no
+    results any more are emptied too.
     """
+    spark = df.sparkSession
+    inside = (F.col("window_start") >= start) & (F.col("window_end") <= end)
+    hours = spark.range(start - start % 3600, max(start, end), 3600).withColumnRenamed("id", "span_hour")
+    fresh = df.where(inside).withColumn("span_hour", _hour("window_start"))
+    fresh = fresh.unionByName(hours, allowMissingColumns=True)
+    if path_exists(spark, path):
+        ensure_checkpoint_dir(spark)
+        old = spark.read.parquet(path)
+        touched = (F.col("span_hour") >= start - start % 3600) & (F.col("span_hour") < end)
+        # Saved first, because the write below replaces the files it comes from.
+        fresh = fresh.unionByName(old.where(touched & F.col("window_start").isNotNull() & ~inside).checkpoint(eager=True))
     (
-        with_span_hour(df, start_col)
-        .repartition("span_hour")
+        fresh.repartition("span_hour")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("span_hour")

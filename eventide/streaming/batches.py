@@ -18,28 +18,13 @@ from ..sources.text_log import LINE_SEPARATOR, with_positions
 from .windows import INTERACTION_SCHEMA, LINE_SCHEMA, StreamLayout
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table: str, batch_id: int | str) -> None:
     """Write one micro-batch to its own partition of ``table``, replacing any earlier attempt."""
     df.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
 
 
-def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All batches of a table written by :func:`write_batch`, without the batch column."""
-    if not _exists(spark, table):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(table).drop("batch_id")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def stream_text_log(
-    spark: SparkSession, folder: str, out_root: str, pattern: str = "*/*", max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, out_root: str, max_files_per_trigger: int = 1
 ) -> str:
     """Ingest log files under ``folder`` as they arrive: file_name, line_no, value.
 
@@ -51,7 +36,8 @@ def stream_text_log(
     raw = (
         spark.readStream.option("lineSep", LINE_SEPARATOR)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .text(os.path.join(folder, pattern))
+        .option("recursiveFileLookup", "true")
+        .text(folder)
         .select(
             "value",
             F.col("_metadata.file_path").alias("_path"),

@@ -29,10 +29,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.coverage import expand_ranges
 from ..operators.watermark import WatermarkIndex
 from ..operators.windows import LATE, ON_TIME, status, with_tumbling_window
+from ..session import path_exists, remove_path
+from ..sources import log_lines
+from ..sources.sinks import report_lines
 from .batches import write_batch
-from .windows import INTERACTION_SCHEMA, StreamLayout
+from .windows import INTERACTION_SCHEMA, LINE_SCHEMA, StreamLayout
 
 STATE_SCHEMA = "window_start BIGINT, type STRING, on_cnt BIGINT, late_cnt BIGINT, emitted BOOLEAN"
 CLOCK_SCHEMA = "max_ts BIGINT"
@@ -42,36 +46,70 @@ EMISSION_COLUMNS = ("window_start", "window_end", "type", "cnt", "firing")
 class CorrectionLogStream:
     """Restartable emission log of tumbling windows with allowed lateness."""
 
-    def __init__(self, spark: SparkSession, source: str, out_root: str, lateness: int = 30, size: int = 60, max_files_per_trigger: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        out_root: str,
+        lateness: int = 30,
+        size: int = 60,
+        max_files_per_trigger: int = 1,
+        delay: int = 0,
+        threshold: int = 0,
+        source_kind: str = "interactions",
+        report: bool = False,
+    ):
+        """``delay`` holds the watermark back, only counts above ``threshold`` are
+        emitted, ``source_kind="lines"`` reads raw log lines, and ``report`` also
+        writes every emission as a text line."""
         self.spark = spark
         self.source = source
         self.layout = StreamLayout(out_root)
         self.lateness = lateness
         self.size = size
         self.max_files = max_files_per_trigger
+        self.delay = delay
+        self.threshold = threshold
+        self.source_kind = source_kind
+        self.report = report
+        # State folders written by this object; the ones no restart needs are removed.
+        self._written: dict[int, list[str]] = {}
 
     # folders -------------------------------------------------------------
     def _path(self, name: str) -> str:
         return os.path.join(self.layout.root, name)
 
     def _previous(self, batch_id: int) -> tuple[DataFrame, int | None]:
-        """State and largest event time left by the latest batch before ``batch_id``."""
-        spark = self.spark
-        try:
-            clocks = spark.read.parquet(self._path("clock")).where(F.col("batch_id") < batch_id)
-            last = clocks.orderBy(F.col("batch_id").desc()).limit(1).collect()
-        except Exception:
-            last = []
-        if not last:
-            return spark.createDataFrame([], STATE_SCHEMA), None
-        prev_id = last[0]["batch_id"]
-        state = spark.read.parquet(os.path.join(self._path("state"), f"batch_id={prev_id}"))
-        return state, last[0]["max_ts"]
+        """State and largest event time left by the batch before ``batch_id``.
+
+        Only the very first batch starts without; if a later one's state is
+        missing or unreadable, this raises.
+        """
+        if batch_id == 0:
+            return self.spark.createDataFrame([], STATE_SCHEMA), None
+        last = f"batch_id={batch_id - 1}"
+        clock = self.spark.read.schema(CLOCK_SCHEMA).parquet(os.path.join(self._path("clock"), last)).collect()
+        state = self.spark.read.schema(STATE_SCHEMA).parquet(os.path.join(self._path("state"), last))
+        return state, clock[0]["max_ts"]
+
+    def _save(self, emitted: DataFrame, batch: int | str) -> None:
+        write_batch(emitted, self._path("emissions"), batch)
+        if self.report:
+            folder = os.path.join(self._path("report"), f"batch_id={batch}")
+            emitted = self.spark.read.schema(emitted.schema).parquet(os.path.join(self._path("emissions"), f"batch_id={batch}"))
+            report_lines(emitted).write.mode("overwrite").text(folder)
+
+    def _forget(self, before: int) -> None:
+        for batch_id in [b for b in self._written if b < before]:
+            for path in self._written.pop(batch_id):
+                remove_path(self.spark, path)
 
     # one micro-batch -----------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         size, lateness = self.size, self.lateness
+        if self.source_kind == "lines":
+            batch = log_lines.as_interactions(log_lines.typed_lines(log_lines.parse_lines(batch)))
         base = batch.where(F.col("ts_s").isNotNull()).select("seq", "ts_s", "type").persist()
         events = base
         state, carry = self._previous(batch_id)
@@ -82,7 +120,7 @@ class CorrectionLogStream:
             index = WatermarkIndex(events)
             events = index.attach(events, out_col="wm_in")
             wm = F.col("wm_in") if carry is None else F.greatest(F.col("wm_in"), F.lit(carry))
-            events = events.withColumn("wm", wm)
+            events = events.withColumn("wm", wm - F.lit(self.delay))
             new_max = batch_max if carry is None else max(carry, batch_max)
         if batch_max is None:
             classified = spark.createDataFrame([], "seq BIGINT, type STRING, window_start BIGINT, status STRING")
@@ -94,24 +132,26 @@ class CorrectionLogStream:
         )
         merged = self._merge(state, counts).persist()
         # late events of this batch continue the window's cumulative count
-        first = F.col("on_cnt") + F.col("prev_late") + F.lit(1)
-        late_rows = merged.where(F.col("b_late") > 0).select(
+        before = F.col("on_cnt") + F.col("prev_late")
+        ranges = merged.where(F.col("b_late") > 0).select(
             "window_start",
             (F.col("window_start") + F.lit(size)).alias("window_end"),
             "type",
-            F.explode(F.sequence(first, first + F.col("b_late") - F.lit(1)).cast("array<bigint>")).alias("cnt"),
-            F.lit(LATE).alias("firing"),
+            F.greatest(before + F.lit(1), F.lit(self.threshold + 1)).cast("bigint").alias("_first"),
+            (before + F.col("b_late")).cast("bigint").alias("_last"),
         )
-        closes = F.lit(new_max).cast("bigint") >= F.col("window_start") + F.lit(size)
+        late_rows = expand_ranges(ranges, "_first", "_last", "cnt").withColumn("firing", F.lit(LATE))
+        watermark = None if new_max is None else new_max - self.delay
+        closes = F.lit(watermark).cast("bigint") >= F.col("window_start") + F.lit(size)
         due = (F.col("on_cnt") > 0) & ~F.col("emitted") & closes
-        on_rows = merged.where(due).select(
+        on_rows = merged.where(due & (F.col("on_cnt") > self.threshold)).select(
             "window_start",
             (F.col("window_start") + F.lit(size)).alias("window_end"),
             "type",
             F.col("on_cnt").alias("cnt"),
             F.lit(ON_TIME).alias("firing"),
         )
-        expired = F.lit(new_max).cast("bigint") >= F.col("window_start") + F.lit(size + lateness)
+        expired = F.lit(watermark).cast("bigint") >= F.col("window_start") + F.lit(size + lateness)
         next_state = merged.select(
             "window_start",
             "type",
@@ -119,11 +159,14 @@ class CorrectionLogStream:
             (F.col("prev_late") + F.col("b_late")).alias("late_cnt"),
             (F.col("emitted") | due).alias("emitted"),
         ).where(~expired if new_max is not None else F.lit(True))
-        write_batch(on_rows.unionByName(late_rows), self._path("emissions"), batch_id)
+        self._save(on_rows.unionByName(late_rows), batch_id)
         write_batch(next_state, self._path("state"), batch_id)
         write_batch(spark.createDataFrame([(new_max,)], CLOCK_SCHEMA), self._path("clock"), batch_id)
         merged.unpersist()
         base.unpersist()
+        self._written[batch_id] = [os.path.join(self._path(n), f"batch_id={batch_id}") for n in ("state", "clock")]
+        # A batch that fails is repeated from the state before it.
+        self._forget(batch_id - 1)
 
     @staticmethod
     def _merge(state: DataFrame, counts: DataFrame) -> DataFrame:
@@ -146,7 +189,8 @@ class CorrectionLogStream:
     # driving the stream --------------------------------------------------
     def run(self) -> None:
         """Process every file that has arrived, then stop; resumes from the checkpoint."""
-        source = self.spark.readStream.schema(INTERACTION_SCHEMA).option("maxFilesPerTrigger", self.max_files).parquet(self.source)
+        schema = INTERACTION_SCHEMA if self.source_kind == "interactions" else LINE_SCHEMA
+        source = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self.max_files).parquet(self.source)
         q = (
             source.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", self.layout.checkpoint("corrections"))
@@ -157,8 +201,11 @@ class CorrectionLogStream:
 
     def flush(self) -> None:
         """End of input: emit the on-time rows of windows that never closed."""
-        state, _ = self._previous(2**62)
-        pending = state.where((F.col("on_cnt") > 0) & ~F.col("emitted")).select(
+        if not path_exists(self.spark, self._path("clock")):
+            raise ValueError("nothing to flush: the stream has processed no batch")
+        last = self.spark.read.parquet(self._path("clock")).agg(F.max("batch_id")).first()[0]
+        state, _ = self._previous(last + 1)
+        pending = state.where((F.col("on_cnt") > self.threshold) & ~F.col("emitted")).select(
             "window_start",
             (F.col("window_start") + F.lit(self.size)).alias("window_end"),
             "type",
@@ -166,7 +213,7 @@ class CorrectionLogStream:
             F.lit(ON_TIME).alias("firing"),
         )
         # the flush partition is this job's own; a repeated flush rewrites it
-        pending.write.mode("overwrite").parquet(os.path.join(self._path("emissions"), "batch_id=flush"))
+        self._save(pending, "flush")
 
     def emissions(self) -> DataFrame:
         return self.spark.read.parquet(self._path("emissions")).select(*EMISSION_COLUMNS)

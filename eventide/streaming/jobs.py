@@ -50,11 +50,11 @@ def sliding_minute_bursts(events: DataFrame) -> DataFrame:
     return windowed_counts(events, slide=1, threshold=THRESHOLD)
 
 
-def interaction_job(spark: SparkSession, source: str, out_root: str, query) -> WindowStreamJob:
+def interaction_job(spark: SparkSession, source: str, out_root: str, query, max_files_per_trigger: int = 1) -> WindowStreamJob:
     """A window job over a folder of typed interaction files in arrival order."""
-    return WindowStreamJob(spark, source, out_root, query, source_kind="interactions")
+    return WindowStreamJob(spark, source, out_root, query, source_kind="interactions", max_files_per_trigger=max_files_per_trigger)
 
 
-def line_job(spark: SparkSession, source: str, out_root: str, query) -> WindowStreamJob:
+def line_job(spark: SparkSession, source: str, out_root: str, query, max_files_per_trigger: int = 1) -> WindowStreamJob:
     """A window job over a folder of raw log-line files in arrival order."""
-    return WindowStreamJob(spark, source, out_root, query, source_kind="lines")
+    return WindowStreamJob(spark, source, out_root, query, source_kind="lines", max_files_per_trigger=max_files_per_trigger)

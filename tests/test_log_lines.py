@@ -86,3 +86,8 @@ def test_parse_log_policies(spark):
         log_lines.parse_log(lines, "fail").collect()
     with pytest.raises(ValueError):
         log_lines.parse_log(lines, "ignore")
+
+
+def test_number_before_a_line_terminator_is_invalid(spark):
+    lines = spark.createDataFrame([(1, "f", "1 2 100\r RT")], "line_id bigint, file_name string, value string")
+    assert [r.reason for r in log_lines.parse_lines(lines).collect()] == ["ts_s"]

@@ -16,7 +16,7 @@ BATCH_QUERIES = [
     "tumbling_bursts", "sliding_bursts", "delayed_bursts", "dropped_events", "late_final_counts",
     "late_final_bursts", "correction_log", "late_bursts", "window_status_counts", "lateness_profile",
     "lateness_sweep", "first_alerts", "late_sliding_bursts", "sliding_correction_log", "peak_window_per_type",
-    "top_burst_windows", "user_bursts", "target_bursts", "burst_episodes", "parse_lines", "valid_prefix", "strict_parse",
+    "top_burst_windows", "user_bursts", "target_bursts", "burst_episodes", "parse_lines", "valid_prefix",
     "quarantine_lines", "log_validation_summary", "publish_reconcile",
 ]
 
