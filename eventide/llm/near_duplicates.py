@@ -70,7 +70,7 @@ def with_fingerprint(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id")
 
 
 class BKTree:
-    """A Burkhard-Keller tree over distinct 64-bit integers.
+    """A Burkhard-Keller tree over distinct unsigned 64-bit integers.
 
     Nodes are positions in ``values``; ``children[n]`` maps a Hamming distance
     to the child that roots all values at that distance from node ``n``.
@@ -113,7 +113,8 @@ def shard_links(tree: np.ndarray, queries: np.ndarray, radius: int) -> tuple[np.
     values = np.unique(np.concatenate([tree, queries]))
     own, other = np.searchsorted(values, tree), np.searchsorted(values, queries)
     group = np.arange(len(values))
-    for node, near in BKTree(tree).search(queries, radius):
+    # Unsigned, because numpy counts the bits of a signed number's absolute value.
+    for node, near in BKTree(tree.view(np.uint64)).search(queries.view(np.uint64), radius):
         met = group[other[near]]
         if len(met) and (met != group[own[node]]).any():
             joined = np.unique(np.append(met, group[own[node]]))
