@@ -137,6 +137,26 @@ def burst_share_by_user(events: DataFrame, size: int = SIZE, threshold: int = TH
     )
 
 
+def burst_lift(events: DataFrame, size: int = SIZE, threshold: int = THRESHOLD, history: int = 60) -> DataFrame:
+    """Minute bursts per type (every event counted) against the average of the
+    type's ``history`` windows before.
+
+    ``prior_cnt`` counts those windows' events; ``lift`` is the burst's count
+    as a multiple of their average, null when they are empty.  Each window's
+    count is copied to its own stretch of ``history`` windows and to the next,
+    so looking back never orders more than two stretches in one task.
+    """
+    stretch = size * history
+    counts = tumbling_counts(events, size)
+    own = F.floor(F.col("window_start") / F.lit(stretch)).cast("bigint")
+    copies = counts.withColumn("own", own).withColumn("stretch", F.explode(F.array("own", F.col("own") + 1)))
+    before = Window.partitionBy("type", "stretch").orderBy("window_start").rangeBetween(-stretch, -1)
+    found = copies.withColumn("prior_cnt", F.coalesce(F.sum("cnt").over(before), F.lit(0)))
+    found = found.where((F.col("own") == F.col("stretch")) & (F.col("cnt") > F.lit(threshold)))
+    lift = F.when(F.col("prior_cnt") > 0, F.lit(history) * F.col("cnt") / F.col("prior_cnt"))
+    return found.select(*_window_cols(["type"]), "cnt", "prior_cnt", lift.alias("lift"))
+
+
 def weighted_reduce(events: DataFrame, size: int = SIZE) -> DataFrame:
     """Per window and type: time of the first arrival and the sum of unit weights."""
     view = input_view(events)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import work_path
 from ..sources import log_lines
 from ..sources.tables import read_activity_lines, read_interactions, read_published_bursts, table_path
-from . import bursts, jobs, publish, quality
+from . import bursts, jobs, network, publish, quality
 
 
 def _interactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,3 +267,23 @@ def burst_share_by_user(spark: SparkSession, folder: str) -> DataFrame:
 def watermark_jumps(spark: SparkSession, folder: str) -> DataFrame:
     """Events pushing the watermark ahead by over 30 s, with the events left behind."""
     return bursts.watermark_jumps(_interactions(spark, folder))
+
+
+def burst_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Minute bursts above 100 per type against the type's preceding hour."""
+    return bursts.burst_lift(_interactions(spark, folder))
+
+
+def burst_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Minute bursts above 100 per type with the groups of connected users behind them."""
+    return network.burst_conversations(_interactions(spark, folder))
+
+
+def influence_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's share of attention, where attention from influential users weighs more."""
+    return network.influence_rank(_interactions(spark, folder))
+
+
+def adoption_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute and type: acting users, first-time users and all users so far."""
+    return network.adoption_curve(_interactions(spark, folder))

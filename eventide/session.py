@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # shuffle sizes at run time, and UTC keeps epoch-second conversions stable.
@@ -99,3 +99,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     root = ensure_checkpoint_dir(spark)
     name = "-".join(parts) if parts else "work"
     return os.path.join(root.rstrip("/"), "eventide", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str = "table") -> DataFrame:
+    """``df`` written to the shared work folder and read back.
+
+    Unlike a checkpoint it starts with fresh size estimates, which loops of
+    joins need: carried-over estimates multiply with every join.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
