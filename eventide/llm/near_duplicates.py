@@ -11,6 +11,7 @@ a search follows only the edges within the radius.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from ..operators.components import connected_components
 from .shared import numbered, written
 
 BITS = 64
@@ -191,7 +192,7 @@ def near_duplicate_groups(docs: DataFrame, radius: int = 3, shingle: int = 3, id
     rows = written(with_fingerprint(docs, shingle, id_col), "fingerprints")
     distinct = written(rows.groupBy("fp").agg(F.min("id").alias("least")), "distinct-fingerprints")
     links = written(fingerprint_links(distinct.select("fp"), radius).distinct(), "fingerprint-links")
-    linked = connected_components(links)
+    linked = connected_components(links, partial(written, name="components"))
     grouped = distinct.join(linked, distinct["fp"] == linked["node"], "left").select(
         "fp", "least", F.coalesce("component", "fp").alias("component")
     )

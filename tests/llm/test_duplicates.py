@@ -7,7 +7,7 @@ import numpy as np
 import xxhash
 
 from eventide.llm import exact_duplicates, near_duplicates
-from eventide.llm.components import connected_components
+from eventide.operators.components import connected_components
 
 TEXTS = [
     (1, "a  b\tc"),
