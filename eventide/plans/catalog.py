@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import work_path
-from ..sources import log_lines
-from ..sources.tables import read_activity_lines, read_interactions, read_published_bursts, table_path
+from ..sources import log_lines, sinks
+from ..sources.tables import PUBLISHED_COLUMNS, read_activity_lines, read_interactions, read_published_bursts, table_path
 from . import bursts, jobs, network, publish, quality
 
 
@@ -226,9 +226,10 @@ def report_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def burst_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Published table after merging recomputed 30 s-lateness bursts by window and type."""
-    out = work_path(spark, "published-merged")
-    jobs.upsert_job(spark, table_path(folder, "interactions"), table_path(folder, "published_bursts"), out)
-    return spark.read.parquet(out)
+    table = work_path(spark, "published")
+    jobs.create_published_table(spark, table_path(folder, "published_bursts"), table)
+    jobs.upsert_job(spark, table_path(folder, "interactions"), table)
+    return sinks.read_span(spark, table).select(*PUBLISHED_COLUMNS)
 
 
 def publish_reconcile(spark: SparkSession, folder: str) -> DataFrame:

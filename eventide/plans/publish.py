@@ -29,7 +29,7 @@ def recomputed_bursts(events: DataFrame, lateness: int = LATENESS, threshold: in
     )
 
 
-def _published_once(published: DataFrame, columns=("window_end", "cnt", "firing", "written_at")) -> DataFrame:
+def published_once(published: DataFrame, columns=("window_end", "cnt", "firing", "written_at")) -> DataFrame:
     """One row per key with ``columns`` of its most recently written copy."""
     columns = list(columns)
     return (
@@ -46,7 +46,7 @@ def merge_bursts(published: DataFrame, recomputed: DataFrame) -> DataFrame:
     published rows with other keys are kept unchanged.  Keys match exactly,
     a null type included.
     """
-    current = _published_once(published)
+    current = published_once(published)
     fresh = recomputed.select(*KEY, "window_end", "cnt", "firing").withColumn("written_at", F.current_timestamp())
     kept = current.join(fresh.select(*KEY), [current[k].eqNullSafe(fresh[k]) for k in KEY], "left_anti")
     cols = ["window_start", "window_end", "type", "cnt", "firing", "written_at"]
@@ -59,7 +59,7 @@ def reconcile(published: DataFrame, recomputed: DataFrame) -> DataFrame:
     ``same`` and ``changed`` for keys in both, ``new`` for recomputed only,
     ``missing`` for published only.  A null type never matches a published row.
     """
-    pub = _published_once(published, ["cnt"]).select(*KEY, F.col("cnt").alias("published_cnt"))
+    pub = published_once(published, ["cnt"]).select(*KEY, F.col("cnt").alias("published_cnt"))
     comp = recomputed.select(*KEY, F.col("cnt").alias("computed_cnt"))
     joined = pub.join(comp, list(KEY), "full_outer")
     status = (

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import report_line
-from ..session import ensure_checkpoint_dir, path_exists
+from ..session import ensure_checkpoint_dir, path_exists, stored
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -47,8 +49,13 @@ def overwrite_span(df: DataFrame, path: str, start: int, end: int) -> None:
         touched = (F.col("span_hour") >= start - start % 3600) & (F.col("span_hour") < end)
         # Saved first, because the write below replaces the files it comes from.
         fresh = fresh.unionByName(old.where(touched & F.col("window_start").isNotNull() & ~inside).checkpoint(eager=True))
+    _write_hours(fresh, path)
+
+
+def _write_hours(df: DataFrame, path: str) -> None:
+    """Write the hours ``df`` has rows for and leave the table's other hours alone."""
     (
-        fresh.repartition("span_hour")
+        df.repartition("span_hour")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("span_hour")
@@ -56,6 +63,25 @@ def overwrite_span(df: DataFrame, path: str, start: int, end: int) -> None:
     )
 
 
+def create_results(df: DataFrame, path: str) -> None:
+    """Start a results table, partitioned by hour of window start, at a new ``path``."""
+    df.withColumn("span_hour", _hour("window_start")).write.mode("errorifexists").partitionBy("span_hour").parquet(path)
+
+
+def update_hours(changes: DataFrame, path: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Merge ``changes`` into a results table, rewriting only the hours they touch.
+
+    ``merge`` takes those hours' rows and the changes, and returns the rows
+    that replace them.
+    """
+    changes = stored(changes, "changes")
+    hours = changes.select(_hour("window_start").alias("span_hour")).distinct()
+    touched = changes.sparkSession.read.parquet(path).join(hours, "span_hour", "left_semi").drop("span_hour")
+    # Saved first, because the write below replaces the files it comes from.
+    merged = stored(merge(touched.where(F.col("window_start").isNotNull()), changes), "merged")
+    _write_hours(merged.withColumn("span_hour", _hour("window_start")), path)
+
+
 def report_lines(results: DataFrame) -> DataFrame:
     """Results rendered as report lines, one ``value`` per row."""
     return results.select(report_line("window_start", "window_end", "cnt", "type").alias("value"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 # Columns of the typed interaction table, in arrival order ``seq``.
 INTERACTION_COLUMNS = ("seq", "user_a", "user_b", "ts_s", "type")
+PUBLISHED_COLUMNS = ("window_start", "window_end", "type", "cnt", "firing", "written_at")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -48,6 +49,4 @@ def read_activity_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_published_bursts(spark: SparkSession, path: str) -> DataFrame:
     """The published burst results table."""
-    return read_table(
-        spark, path, ("window_start", "window_end", "type", "cnt", "firing", "written_at")
-    )
+    return read_table(spark, path, PUBLISHED_COLUMNS)

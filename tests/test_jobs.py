@@ -1,6 +1,7 @@
 """Jobs with sinks on small tables written by the tests."""
 
 import os
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -97,3 +98,29 @@ def test_jobs_never_replace_an_existing_folder(spark, tmp_path):
     lines = [r.value for r in spark.read.text(str(tmp_path / "new-report")).collect()]
     assert lines == ["(TimeWindow{start=60000, end=120000},Count=101, Type=RT)"]
     assert os.path.isdir(str(tmp_path / "new-report"))
+
+
+def test_upsert_updates_the_table_in_place(spark, tmp_path):
+    # Published: a burst that is recomputed, another type of the same hour and
+    # one of another hour; the log adds a burst with a null type.
+    old = datetime(2025, 1, 1)
+    published = [(0, 60, "RT", 5, "late", old), (0, 60, "MT", 150, "on_time", old), (7200, 7260, "RT", 130, "on_time", old)]
+    schema = "window_start bigint, window_end bigint, type string, cnt bigint, firing string, written_at timestamp"
+    spark.createDataFrame(published, schema).write.parquet(str(tmp_path / "published"))
+    rows = [(i, 1, 2, 5, "RT") for i in range(101)] + [(200 + i, 1, 2, 70, None) for i in range(102)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "log"))
+    table = str(tmp_path / "table")
+    jobs.create_published_table(spark, str(tmp_path / "published"), table)
+    runs = []
+    for _ in range(2):
+        jobs.upsert_job(spark, str(tmp_path / "log"), table)
+        runs.append({(r.window_start, r.type): r for r in sinks.read_span(spark, table).collect()})
+    for run in runs:
+        assert {k: (r.window_end, r.cnt, r.firing) for k, r in run.items()} == {
+            (0, "RT"): (60, 101, "on_time"),
+            (0, "MT"): (60, 150, "on_time"),
+            (60, None): (120, 102, "on_time"),
+            (7200, "RT"): (7260, 130, "on_time"),
+        }
+        assert {k for k, r in run.items() if r.written_at == old} == {(0, "MT"), (7200, "RT")}
+    assert runs[1][0, "RT"].written_at > runs[0][0, "RT"].written_at
