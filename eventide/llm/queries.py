@@ -100,5 +100,5 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in training sequences of 512 to 8,192 words."""
-    return packing.pack_documents(_table(spark, folder, "documents"))
+    """Every document's place in training sequences of 512 to 8,192 tokens."""
+    return packing.pack_documents(token_files.token_counts(_table(spark, folder, "documents")), length_col="n_tokens")

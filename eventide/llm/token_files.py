@@ -9,6 +9,7 @@ unlisted file.
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 import zlib
@@ -21,6 +22,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -93,6 +95,27 @@ def encoder(definition: str) -> WordEncoder:
     return _encoders[definition]
 
 
+def token_counts(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id") -> DataFrame:
+    """Id and n_tokens of every row: the ids that :func:`write_token_files` writes for it, end id included.
+
+    ``tokenizer`` is a JSON definition as there, by default that of
+    word_bpe_49k.json in TOKENIZER_DIR.
+    """
+    if tokenizer is None:
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as source:
+            tokenizer = source.read()
+    definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(definition.value).encode
+        for batch in batches:
+            counts = [len(encode(text.as_py())) // ID_BYTES + 1 for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch[id_col], pa.array(counts, pa.int64())], [id_col, "n_tokens"])
+
+    rows = docs.select(id_col, "text")
+    return rows.mapInArrow(count, StructType([rows.schema[id_col]]).add("n_tokens", LongType()))
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, id_col: str = "doc_id") -> DataFrame:
     """Write the ids of every document, each followed by ``end_id``, in ascending id order.
 

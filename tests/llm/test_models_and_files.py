@@ -11,7 +11,8 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventide.llm import quality, token_files, top_k, toxicity
+import corpus_pipeline
+from eventide.llm import packing, quality, queries, token_files, top_k, toxicity
 from eventide.llm.frames import FrameReader, FrameWriter
 
 
@@ -105,6 +106,22 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
         start += len(ids)
 
 
+def test_sequences_are_filled_by_tokens(spark, tmp_path):
+    # Made-up texts; the second has no blanks.
+    rows = [(1, "Unbelievably, 12.5 caf\u00e9s!"), (2, "\u4e2d\u6587\u5b57" * 4_000), (3, None), (None, ""), (4, "a b " * 300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    expected = {i: len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in rows}
+    assert expected[2] > max(packing.CAPACITIES)
+    for placed in (queries.packed_sequences(spark, str(tmp_path)), corpus_pipeline.packed(spark, docs, str(tmp_path))):
+        found = placed.collect()
+        assert {i: sum(r.length for r in found if r.doc_id == i) for i in expected} == expected
+        for sequence in {r.bin for r in found}:
+            held = [r for r in found if r.bin == sequence]
+            assert sum(r.length for r in held) <= held[0].capacity
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_k, "LEAF", 8)
     monkeypatch.setattr(top_k, "SHARD_ROWS", 100)
