@@ -27,6 +27,16 @@ NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("LGPL", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("AGPL", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "dedicated all copyright and related and neighboring rights to this software to the public domain worldwide"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 SHINGLE = 5
 # Each band is the least of all shingle hashes after an exclusive or with its

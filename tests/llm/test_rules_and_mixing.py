@@ -40,6 +40,24 @@ def test_notices_are_found_inside_longer_texts(spark):
     assert found == {(0, "GPL-3.0", 1.0), (1, "MIT", 1.0), (6, "BSD", 1.0)}
 
 
+def test_notices_of_related_licences_are_told_apart(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3"
+    isc = "Permission to use, copy, modify, and{} distribute this software for any purpose with or without fee is hereby granted"
+    texts = [
+        ("GPL", gnu.format("")),
+        ("LGPL", gnu.format("Lesser ")),
+        ("AGPL", gnu.format("Affero ")),
+        ("ISC", isc.format("/or") + ", provided that the above copyright notice and this permission notice appear in all copies."),
+        ("ISC", isc.format("") + ", provided that the above copyright notice and this permission notice appear in all copies."),
+        ("CC0-1.0", "To the extent possible under law, A. Writer has waived all copyright and related or neighboring rights to This Work."),
+        ("CC0-1.0", "the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide."),
+        ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy"),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id bigint, text string")
+    found = sorted((r.doc_id, r.license) for r in licenses.find_notices(docs).collect())
+    assert found == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
 def test_an_altered_notice_counts_from_the_containment_on(spark):
     words = licenses.NOTICES[2][1].split()
     # Changing the last word costs one shingle of nine, a middle one five.
