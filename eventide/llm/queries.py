@@ -1,7 +1,7 @@
 """The document operators over a folder of tables, with production settings.
 
 Each function takes (spark, folder), where the folder holds the tables as
-``<name>.parquet``: documents, labels, pages and embeddings.
+``<name>.parquet``: documents, benchmark, labels, pages and embeddings.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import ready, work_path
 from ..sources.tables import read_table, table_path
-from . import exact_duplicates, licenses, mixing, near_duplicates, packing, quality, token_files, top_k, toxicity, url_filter
+from . import decontamination, exact_duplicates, licenses, mixing, near_duplicates, packing, quality, token_files, top_k, toxicity, url_filter
 from .shared import literal_table
 
 URL_RULES = (
@@ -102,3 +102,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 512 to 8,192 tokens."""
     return packing.pack_documents(token_files.token_counts(_table(spark, folder, "documents")), length_col="n_tokens")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words that repeat ten or more words of a benchmark item, and the items."""
+    found = decontamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["length"])
+    ids = F.array_sort(F.transform("item_ids", lambda item: item.cast("string")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
