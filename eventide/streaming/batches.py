@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import ready
 from ..sources import log_lines
+from ..sources.growing_log import PART_BYTES, read_growing_log
 from ..sources.text_log import LINE_SEPARATOR, with_positions
+from .state import CarriedTable
 from .windows import INTERACTION_SCHEMA, LINE_SCHEMA, StreamLayout
 
 
@@ -88,6 +91,53 @@ def ingest_log_stream(
     return layout
 
 
+# Parts of files in one micro-batch whose offsets are sent to every task.
+BROADCAST_PARTS = 1_000_000
+
+
+def follow_log_stream(spark: SparkSession, folder: str, out_root: str, part_bytes: int = PART_BYTES) -> StreamLayout:
+    """Turn what collectors have added to the log files under ``folder`` into typed events.
+
+    Files may keep growing between and during calls; a last line without its
+    newline waits for a later call.  Typed events (file_name, line_no, user_a,
+    user_b, ts_s, type) go to the results table, invalid lines with their text
+    and reason to the quarantine table.  ``line_no`` counts all lines of a
+    file from 1; how many each file has had is carried between micro-batches.
+    """
+    layout = StreamLayout(out_root)
+    carried = CarriedTable(spark, os.path.join(out_root, "line-counts"), "file_name STRING, n_lines BIGINT")
+    raw = read_growing_log(ready(spark), folder, part_bytes)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.persist()
+        seen = carried.before(batch_id)
+        parts = lines.groupBy("file_name", "part").agg(F.count(F.lit(1)).alias("n")).persist()
+        earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        offset = F.coalesce(F.sum("n").over(earlier), F.lit(0)) + F.coalesce("n_lines", F.lit(0))
+        offsets = parts.join(seen, "file_name", "left").select("file_name", "part", offset.alias("before"))
+        if parts.count() <= BROADCAST_PARTS:
+            offsets = F.broadcast(offsets)
+        numbered = lines.join(offsets, ["file_name", "part"]).withColumn("line_no", F.col("before") + F.col("line") + 1)
+        parsed = log_lines.parse_lines(numbered)
+        typed = parsed.where("reason is null").select("file_name", "line_no", "user_a", "user_b", "ts_s", "type")
+        write_batch(typed, layout.results, batch_id)
+        invalid = parsed.where("reason is not null").select("file_name", "line_no", "value", "reason")
+        write_batch(invalid, layout.quarantine, batch_id)
+        added = parts.select("file_name", F.col("n").alias("n_lines"))
+        carried.keep(seen.unionByName(added).groupBy("file_name").agg(F.sum("n_lines").alias("n_lines")), batch_id)
+        parts.unpersist()
+        lines.unpersist()
+
+    q = (
+        raw.writeStream.foreachBatch(each)
+        .option("checkpointLocation", layout.checkpoint("follow"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return layout
+
+
 def update_counts_stream(
     spark: SparkSession, source: str, out_root: str, lateness: int = 30, size: int = 60, max_files_per_trigger: int = 1
 ) -> str:
