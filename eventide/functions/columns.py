@@ -16,14 +16,14 @@ def col(c: str | Column) -> Column:
 
 def floor_div(a: str | Column, b: int) -> Column:
     """Integer division rounding toward minus infinity, on BIGINT."""
-    a = col(a)
-    return ((a - F.pmod(a, F.lit(b))) / F.lit(b)).cast("bigint")
+    a, b = col(a), F.lit(b).cast("bigint")
+    return F.call_function("div", a, b) - (a % b < 0).cast("bigint")
 
 
 def window_start(ts: str | Column, size: int) -> Column:
-    """Start of the size-second window aligned to the epoch that holds ts."""
+    """Start of the size-second window aligned to the epoch that holds ts; null if 64 bits cannot hold it."""
     ts = col(ts)
-    return ts - F.pmod(ts, F.lit(size).cast("bigint"))
+    return F.try_subtract(ts, F.pmod(ts, F.lit(size).cast("bigint")))
 
 
 def event_time(ts: str | Column) -> Column:
@@ -42,11 +42,13 @@ def report_line(start: str | Column, end: str | Column, cnt: str | Column, kind:
     Example: start 60, end 120, count 101, type RT gives
     ``(TimeWindow{start=60000, end=120000},Count=101, Type=RT)``.
     """
+    # Wider than BIGINT, because milliseconds may not fit.
+    start_ms, end_ms = ((col(c).cast("decimal(19,0)") * 1000).cast("string") for c in (start, end))
     return F.concat(
         F.lit("(TimeWindow{start="),
-        event_ms(start).cast("string"),
+        start_ms,
         F.lit(", end="),
-        event_ms(end).cast("string"),
+        end_ms,
         F.lit("},Count="),
         col(cnt).cast("string"),
         F.lit(", Type="),

@@ -41,7 +41,8 @@ def running_aggregate(
     ``sum``).  ``order_col`` must be an integer column with unique values.
     """
     agg = _AGGS[how]
-    key = -F.col(order_col) if descending else F.col(order_col)
+    # Every bit reversed: the opposite order, without an overflow.
+    key = F.bitwise_not(F.col(order_col)) if descending else F.col(order_col)
     blocked = df.withColumn("_blk", F.floor(key / F.lit(block_width)).cast("bigint")).withColumn("_ord", key)
     frame_end = -1 if exclusive else Window.currentRow
     inner = Window.partitionBy("_blk").orderBy("_ord").rowsBetween(Window.unboundedPreceding, frame_end)

@@ -24,6 +24,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import window_start
 from ..session import ensure_checkpoint_dir
 from .scan import running_aggregate
 
@@ -145,7 +146,7 @@ class WatermarkIndex:
             crowded,
         )
         if delay:
-            wm = wm - F.lit(delay)
+            wm = F.try_subtract(wm, F.lit(delay))
         return joined.withColumn(out_col, wm.cast("bigint")).drop(
             "_cell", "cell", "prior_wm", "r1_seq", "r1_ts", "r2_seq", "r2_ts", "rest"
         )
@@ -187,7 +188,7 @@ def window_thresholds(events: DataFrame, size: int, offsets: dict[str, int], ord
     row per window in the event-time span, however many events there are.
     """
     per_second = saved(arrival_by_second(events, "ts_s", order_col))
-    starts = per_second.select((F.col("sec") - F.pmod(F.col("sec"), F.lit(size))).alias("window_start")).distinct()
+    starts = per_second.select(window_start("sec", size).alias("window_start")).distinct()
     points = None
     for name, offset in offsets.items():
         p = starts.select(
@@ -209,8 +210,7 @@ def attach_window_thresholds(
     thresholds = saved(window_thresholds(timed, size, offsets, order_col))
     if thresholds.count() <= BROADCAST_WINDOW_ROWS:
         thresholds = F.broadcast(thresholds)
-    start = F.col("ts_s") - F.pmod(F.col("ts_s"), F.lit(size))
-    keyed = timed.withColumn("window_start", start).withColumn("window_end", F.try_add("window_start", F.lit(size)))
+    keyed = timed.withColumn("window_start", window_start("ts_s", size)).withColumn("window_end", F.try_add("window_start", F.lit(size)))
     return keyed.join(thresholds, "window_start", "left")
 
 

@@ -36,9 +36,11 @@ def status(wm: str | Column, end: str | Column, lateness: int = 0) -> Column:
     """Status of an event in the window ending at ``end`` (see module notes)."""
     wm = F.col(wm) if isinstance(wm, str) else wm
     end = F.col(end) if isinstance(end, str) else end
+    expiry = F.try_add(end, F.lit(lateness))
+    # No time reaches an end, or an expiry, beyond 64 bits.
     return (
-        F.when(wm.isNull() | (wm < end), F.lit(ON_TIME))
-        .when(wm < end + F.lit(lateness), F.lit(LATE))
+        F.when(wm.isNull() | end.isNull() | (wm < end), F.lit(ON_TIME))
+        .when(expiry.isNull() | (wm < expiry), F.lit(LATE))
         .otherwise(F.lit(DROPPED))
     )
 
@@ -58,13 +60,18 @@ def with_window_ranges(
         raise ValueError("window size must be a multiple of the slide")
     t = F.col(ts)
     w = F.col(wm)
-    k_last = floor_div(t, slide)
-    k_first = floor_div(t - F.lit(size), slide) + F.lit(1)
+
+    def after(time: Column, seconds: int) -> Column:
+        """The first window that begins later than ``seconds`` before ``time``."""
+        earliest = F.coalesce(F.try_subtract(time, F.lit(seconds)), F.lit(-(2**63)))
+        return floor_div(earliest, slide) + F.lit(1)
+
+    # Leaves room for the position after the last window.
+    k_last = F.least(floor_div(t, slide), F.lit(2**63 - 2))
+    k_first = after(t, size)
     # on time in window k iff wm < k*slide + size  <=>  k > (wm - size) / slide
-    k_on = F.when(w.isNull(), k_first).otherwise(F.greatest(k_first, floor_div(w - F.lit(size), slide) + F.lit(1)))
-    k_acc = F.when(w.isNull(), k_first).otherwise(
-        F.greatest(k_first, floor_div(w - F.lit(size + lateness), slide) + F.lit(1))
-    )
+    k_on = F.when(w.isNull(), k_first).otherwise(F.greatest(k_first, after(w, size)))
+    k_acc = F.when(w.isNull(), k_first).otherwise(F.greatest(k_first, after(w, size + lateness)))
     return (
         df.withColumn("k_last", k_last)
         .withColumn("k_first", k_first)

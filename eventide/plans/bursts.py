@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import event_ms, event_time, window_start
+from ..functions.columns import event_ms, event_time, floor_div, window_start
 from ..operators.coverage import coverage_segments, coverage_segments_multi, expand_ranges, expand_segments
 from ..operators.scan import keyed_running_sums
 from ..session import ensure_checkpoint_dir
@@ -67,7 +67,7 @@ def tumbling_counts(
         timed_events(events)
         .groupBy(window_start("ts_s", size).alias("window_start"), *keys)
         .agg(F.count(F.lit(1)).alias("cnt"))
-        .withColumn("window_end", F.col("window_start") + F.lit(size))
+        .withColumn("window_end", F.try_add("window_start", F.lit(size)))
     )
     return _above(counted.select(*_window_cols(keys), "cnt"), threshold)
 
@@ -81,7 +81,7 @@ def _segments_to_windows(segments: DataFrame, size: int, slide: int, keys: Seque
     rows = expand_segments(segments, keys, pos="k")
     return rows.select(
         (F.col("k") * F.lit(slide)).alias("window_start"),
-        (F.col("k") * F.lit(slide) + F.lit(size)).alias("window_end"),
+        F.try_add(F.col("k") * F.lit(slide), F.lit(size)).alias("window_end"),
         *keys,
         F.col("value").cast("bigint").alias("cnt"),
     )
@@ -163,7 +163,7 @@ def weighted_reduce(events: DataFrame, size: int = SIZE) -> DataFrame:
     return (
         view.groupBy(window_start("ts_s", size).alias("window_start"), "type")
         .agg(F.min_by("ts_s", "seq").alias("first_ts_s"), F.sum("weight").cast("bigint").alias("weight_sum"))
-        .select("window_start", (F.col("window_start") + F.lit(size)).alias("window_end"), "type", "first_ts_s", "weight_sum")
+        .select("window_start", F.try_add("window_start", F.lit(size)).alias("window_end"), "type", "first_ts_s", "weight_sum")
     )
 
 
@@ -357,7 +357,7 @@ def window_emission_counts(
     slide = slide or size
     if slide == size:
         marked = with_window_status(events.select("seq", "ts_s", "type"), size, delay, lateness)
-        return marked.groupBy((F.col("window_start") / F.lit(size)).cast("bigint").alias("k"), "type").agg(
+        return marked.groupBy(floor_div("window_start", size).alias("k"), "type").agg(
             F.count(F.when(F.col("status") == ON_TIME, 1)).alias("on_cnt"),
             F.count(F.when(F.col("status") == LATE, 1)).alias("late_cnt"),
         )
@@ -409,7 +409,7 @@ def correction_log(
     later = expand_ranges(counts.drop("on_cnt"), "_first", "_last", "cnt").withColumn("firing", F.lit(LATE))
     return on_time.unionByName(later).select(
         (F.col("k") * F.lit(slide)).alias("window_start"),
-        (F.col("k") * F.lit(slide) + F.lit(size)).alias("window_end"),
+        F.try_add(F.col("k") * F.lit(slide), F.lit(size)).alias("window_end"),
         "type",
         "cnt",
         "firing",

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import report_line
-from ..session import ensure_checkpoint_dir, path_exists, stored
+from ..session import ensure_checkpoint_dir, path_exists, remove_path, stored, work_path
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -82,6 +82,30 @@ def update_hours(changes: DataFrame, path: str, merge: Callable[[DataFrame, Data
     _write_hours(merged.withColumn("span_hour", _hour("window_start")), path)
 
 
+def merge_results(changes: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Put changed windows into a table with one row per window start and ``keys``.
+
+    The table is started if ``path`` is new.  Only the hours of changed
+    windows are rewritten, and merging the same changes again changes nothing.
+    """
+    spark = changes.sparkSession
+    fresh = changes.withColumn("span_hour", _hour("window_start"))
+    if not path_exists(spark, path):
+        _write_hours(fresh, path)
+        return
+    hours = fresh.select(F.col("span_hour").alias("_hour")).distinct()
+    old = spark.read.schema(fresh.schema).parquet(path)
+    old = old.join(hours, F.col("span_hour").eqNullSafe(F.col("_hour")), "left_semi")
+    key = ["window_start", *keys]
+    new = fresh.select(*[F.col(k).alias(f"_{k}") for k in key])
+    kept = old.join(new, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key], "left_anti")
+    # Saved first, because the last write replaces the files it comes from.
+    merged = work_path(spark, "merged")
+    kept.unionByName(fresh).write.parquet(merged)
+    _write_hours(spark.read.schema(fresh.schema).parquet(merged), path)
+    remove_path(spark, merged)
+
+
 def report_lines(results: DataFrame) -> DataFrame:
     """Results rendered as report lines, one ``value`` per row."""
     return results.select(report_line("window_start", "window_end", "cnt", "type").alias("value"))

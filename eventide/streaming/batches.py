@@ -17,8 +17,8 @@ from ..session import ready
 from ..sources import log_lines
 from ..sources.growing_log import PART_BYTES, read_growing_log
 from ..sources.text_log import LINE_SEPARATOR, with_positions
+from .layout import LINE_SCHEMA, StreamLayout
 from .state import CarriedTable
-from .windows import INTERACTION_SCHEMA, LINE_SCHEMA, StreamLayout
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int | str) -> None:
@@ -136,43 +136,3 @@ def follow_log_stream(spark: SparkSession, folder: str, out_root: str, part_byte
     )
     q.awaitTermination()
     return layout
-
-
-def update_counts_stream(
-    spark: SparkSession, source: str, out_root: str, lateness: int = 30, size: int = 60, max_files_per_trigger: int = 1
-) -> str:
-    """Keep a live table of the latest count per (window_start, type).
-
-    The aggregation runs in update mode, so each micro-batch yields only the
-    keys whose count changed; they are written as that batch's partition of
-    a change log, and :func:`live_counts` reads the newest row per key.
-    """
-    from .windows import windowed_counts
-
-    layout = StreamLayout(out_root)
-    events = spark.readStream.schema(INTERACTION_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
-    counts = windowed_counts(events, size=size, lateness=lateness)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, layout.results, batch_id)
-
-    q = (
-        counts.writeStream.foreachBatch(each)
-        .outputMode("update")
-        .option("checkpointLocation", layout.checkpoint("updates"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return layout.results
-
-
-def live_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The newest count per (window_start, type) in a change log of updates."""
-    changes = spark.read.parquet(table)
-    newest = changes.groupBy("window_start", "type").agg(
-        F.max_by(F.struct("window_end", "cnt"), "batch_id").alias("r")
-    )
-    return newest.select("window_start", "r.window_end", "type", "r.cnt")
-
-

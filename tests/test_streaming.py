@@ -1,13 +1,15 @@
-"""Streaming jobs on small files written by the tests: flush, restart, exactness."""
+"""Streaming jobs on small files written by the tests: pauses, restart, exactness."""
 
 import os
 
+import pytest
+
 from eventide.plans import bursts
-from eventide.streaming import batches, jobs
-from eventide.streaming.corrections import CorrectionLogStream
 from eventide.sources.text_log import scan_text_log
+from eventide.streaming import batches
+from eventide.streaming.window_counts import WindowCountStream
 
-from .helpers import SCHEMA, events
+from .helpers import SCHEMA, events, model_log
 
 LATENESS_INPUT = [10, 20, 60, 30, 89, 40, 90, 50, 61, 55]
 
@@ -23,57 +25,113 @@ def _tuples(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_ordered_stream_with_flush_equals_batch(spark, tmp_path):
+def _job(spark, tmp_path, name="out", **settings):
+    # A new object each time, as after a restart.
+    return WindowCountStream(spark, os.path.join(str(tmp_path / "src"), "*"), str(tmp_path / name), **settings)
+
+
+def test_ordered_stream_equals_batch(spark, tmp_path):
     rows = [(i + 1, 1000 + i * 7, "RT" if i % 3 else "MT") for i in range(60)]
-    src = str(tmp_path / "src")
-    _write_files(spark, src, rows, 20)
-    job = jobs.interaction_job(spark, os.path.join(src, "*"), str(tmp_path / "out"), jobs.minute_counts)
-    job.run()
-    job.finish()
+    _write_files(spark, str(tmp_path / "src"), rows, 20)
+    _job(spark, tmp_path).pause()
     expected = bursts.tumbling_counts(events(spark, rows))
     cols = ("window_start", "window_end", "type", "cnt")
-    assert _tuples(job.results(), *cols) == _tuples(expected, *cols)
+    assert _tuples(_job(spark, tmp_path).emissions(), *cols) == _tuples(expected, *cols)
 
 
 def test_stream_restart_neither_loses_nor_repeats(spark, tmp_path):
     rows = [(i + 1, 2000 + i * 5, "RT") for i in range(80)]
     src = str(tmp_path / "src")
-    out = str(tmp_path / "out")
     _write_files(spark, src, rows[:40], 20)
-    jobs.interaction_job(spark, os.path.join(src, "*"), out, jobs.minute_counts).run()
+    _job(spark, tmp_path).run()
     _write_files(spark, src, rows[40:], 20, start=2)
-    job = jobs.interaction_job(spark, os.path.join(src, "*"), out, jobs.minute_counts)
-    job.run()
-    job.finish()
+    _job(spark, tmp_path).run()
+    _job(spark, tmp_path).pause()
     expected = bursts.tumbling_counts(events(spark, rows))
-    assert _tuples(job.results(), "window_start", "cnt") == _tuples(expected, "window_start", "cnt")
-
-
-def _stream_log(spark, tmp_path, rows, per_file, lateness):
-    src = str(tmp_path / f"src-{per_file}")
-    _write_files(spark, src, rows, per_file)
-    job = CorrectionLogStream(spark, os.path.join(src, "*"), str(tmp_path / f"log-{per_file}"), lateness=lateness)
+    assert _tuples(_job(spark, tmp_path).emissions(), "window_start", "cnt") == _tuples(expected, "window_start", "cnt")
+
+
+@pytest.mark.parametrize("settings", [{"lateness": 30}, {"slide": 1, "lateness": 30, "delay": 5}, {"slide": 20, "threshold": 1}])
+def test_log_is_exact_for_any_batching(spark, tmp_path, settings):
+    rows = [(i + 1, t, "RT" if i % 4 else None) for i, t in enumerate(LATENESS_INPUT)]
+    cols = ("window_start", "type", "cnt", "firing")
+    floor = settings.get("threshold", 0)
+    model = {k: v for k, v in settings.items() if k != "threshold"}
+    expected = sorted((r for r in model_log(rows, **{"slide": 60, **model}) if r[2] > floor), key=repr)
+    for per_file in (3, 10):
+        folder = tmp_path / str(per_file)
+        _write_files(spark, str(folder / "src"), rows, per_file)
+        _job(spark, folder, **settings).pause()
+        found = _job(spark, folder, **settings).emissions().collect()
+        assert sorted((tuple(r[c] for c in cols) for r in found), key=repr) == expected
+
+
+def test_live_table_is_changed_in_place(spark, tmp_path):
+    rows = [(i + 1, 3000 + 100 * i, "RT") for i in range(30)] + [(31, 5801, "RT"), (32, 5802, None)]
+    src, job = str(tmp_path / "src"), _job(spark, tmp_path, lateness=200, live=True)
+    _write_files(spark, src, rows[:30], 30)
     job.run()
-    job.flush()
-    return _tuples(job.emissions(), "window_start", "type", "cnt", "firing")
-
-
-def test_correction_log_stream_is_exact_for_any_batching(spark, tmp_path):
-    rows = [(i + 1, t, "RT") for i, t in enumerate(LATENESS_INPUT)]
-    batch = _tuples(bursts.correction_log(events(spark, rows), lateness=30), "window_start", "type", "cnt", "firing")
-    assert batch == [(0, "RT", 2, "on_time"), (0, "RT", 3, "late"), (0, "RT", 4, "late"), (60, "RT", 4, "on_time")]
-    assert _stream_log(spark, tmp_path, rows, 1, 30) == batch
-    assert _stream_log(spark, tmp_path, rows, 4, 30) == batch
-
-
-def test_update_table_keeps_latest_counts(spark, tmp_path):
-    rows = [(i + 1, 3000 + i, "RT") for i in range(30)] + [(31, 3001, "RT")]
-    src = str(tmp_path / "src")
-    _write_files(spark, src, rows, 10)
-    table = batches.update_counts_stream(spark, os.path.join(src, "*"), str(tmp_path / "out"), lateness=30)
-    live = batches.live_counts(spark, table)
-    expected = bursts.final_counts(events(spark, rows), lateness=30)
-    assert _tuples(live, "window_start", "cnt") == _tuples(expected, "window_start", "cnt")
+    first = set(os.listdir(tmp_path / "out" / "live" / "span_hour=0"))
+    _write_files(spark, src, rows[30:], 2, start=1)
+    job.run()
+    live = sorted(((r.window_start, r.type, r.cnt) for r in job.live_counts().collect()), key=repr)
+    expected = bursts.final_counts(events(spark, rows), lateness=200)
+    assert live == sorted(((r.window_start, r.type, r.cnt) for r in expected.collect()), key=repr)
+    assert set(os.listdir(tmp_path / "out" / "live" / "span_hour=0")) == first  # no window of this hour changed
+
+
+def test_quiet_logs_publish_open_windows_and_go_on(spark, tmp_path):
+    src, job = str(tmp_path / "src"), _job(spark, tmp_path)
+    _write_files(spark, src, [(1, 10, "RT"), (2, 70, "RT"), (3, 75, "MT")], 3)
+    job.pause()
+    cols = ("window_start", "type", "cnt", "closed_by_pause")
+    before = [(0, "RT", 1, False), (60, "MT", 1, True), (60, "RT", 1, True)]
+    assert _tuples(job.emissions(), *cols) == before
+    # The next events find the window of second 70 closed, and a second pause changes nothing for them.
+    job.pause()
+    _write_files(spark, src, [(4, 80, "RT"), (5, 125, "RT"), (6, 119, "RT")], 3, start=1)
+    _job(spark, tmp_path).pause()
+    assert _tuples(job.emissions(), *cols) == [*before, (120, "RT", 1, True)]
+
+
+def test_audit_accounts_for_every_line(spark, tmp_path):
+    # Log lines made up for the test.
+    lines = ["1 2 10 RT", "bad", "1 2 61 RT", "1 2 5 MT", "1 2 62 ", "1 2 63  x", "1 2 130 RT", "1 2 119 RT"]
+    rows = [(i, "a.log", line) for i, line in enumerate(lines)]
+    for n, part in enumerate((rows[:3], rows[3:])):
+        spark.createDataFrame(part, "line_id bigint, file_name string, value string").write.parquet(str(tmp_path / f"src/{n}"))
+    job = _job(spark, tmp_path, source_kind="lines", audit=True)
+    job.pause()
+    found = {r.seq: (r.status, r.window_start, r.type) for r in job.judged_events().collect()}
+    assert found == {
+        0: ("on_time", 0, "RT"),
+        1: ("invalid", None, None),
+        2: ("on_time", 60, "RT"),
+        3: ("dropped", 0, "MT"),
+        4: ("invalid", None, None),
+        5: ("on_time", 60, ""),
+        6: ("on_time", 120, "RT"),
+        7: ("dropped", 60, "RT"),
+    }
+    assert _tuples(spark.read.parquet(str(tmp_path / "out/dropped")), "seq") == [(3,), (7,)]
+    counted = {(60, "RT"): 1, (60, ""): 1, (0, "RT"): 1, (120, "RT"): 1}
+    assert {(r.window_start, r.type): r.cnt for r in job.emissions().collect()} == counted
+
+
+EXTREMES = [-(2**63), -(2**63) + 200, 1_741_910_400_000, 1_741_910_400_000_000, 2**63 - 200, 2**63 - 1]
+
+
+@pytest.mark.parametrize("slide", [60, 1])
+def test_any_64_bit_time_is_counted(spark, tmp_path, slide):
+    rows = [(i + 1, t, "RT") for i, t in enumerate(EXTREMES)]
+    _write_files(spark, str(tmp_path / "src"), rows, 3)
+    _job(spark, tmp_path, slide=slide).pause()
+    streamed = {r.window_start: r.cnt for r in _job(spark, tmp_path).emissions().collect()}
+    counted = bursts.final_counts(events(spark, rows), slide=slide)
+    assert streamed == {r.window_start: r.cnt for r in counted.collect()}
+    for time in EXTREMES[1:5]:
+        assert streamed[time - time % 60] == 1
+    assert bursts.correction_log(events(spark, rows), slide=slide).count() == len(streamed)
 
 
 def test_text_log_stream_numbers_lines_per_file(spark, tmp_path):
