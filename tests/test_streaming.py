@@ -96,10 +96,11 @@ def test_quiet_logs_publish_open_windows_and_go_on(spark, tmp_path):
 
 def test_audit_accounts_for_every_line(spark, tmp_path):
     # Log lines made up for the test.
-    lines = ["1 2 10 RT", "bad", "1 2 61 RT", "1 2 5 MT", "1 2 62 ", "1 2 63  x", "1 2 130 RT", "1 2 119 RT"]
-    rows = [(i, "a.log", line) for i, line in enumerate(lines)]
+    values = ["1 2 10 RT", "bad", "1 2 61 RT", "1 2 5 MT", "1 2 62 ", "1 2 63  x", "1 2 130 RT", "1 2 119 RT"]
+    rows = [(i, "a.log", value) for i, value in enumerate(values)]
     for n, part in enumerate((rows[:3], rows[3:])):
-        spark.createDataFrame(part, "line_id bigint, file_name string, value string").write.parquet(str(tmp_path / f"src/{n}"))
+        lines = spark.createDataFrame(part, "line_id bigint, file_name string, value string")
+        lines.coalesce(1).write.parquet(str(tmp_path / f"src/{n}"))
     job = _job(spark, tmp_path, source_kind="lines", audit=True)
     job.pause()
     found = {r.seq: (r.status, r.window_start, r.type) for r in job.judged_events().collect()}
