@@ -13,6 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
+
+# Block totals (rows) sent to every task; more of them are joined by shuffle.
+BROADCAST_TOTALS = 1_000_000
+
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
@@ -108,3 +113,38 @@ def keyed_running_sums(
         *[(F.col(f"_in_{v}") + F.col(f"_carry_{v}")).alias(v) for v in values],
         F.coalesce(F.col("_next_in"), F.col("_next_blk")).alias("next_pos"),
     )
+
+
+def running_by_key(
+    df: DataFrame, keys: Sequence[str], order_col: str, values: dict[str, tuple[str, str]], exclusive: bool = False
+) -> DataFrame:
+    """Per key, running aggregates over every row of a table of any size.
+
+    ``values`` maps each new column to (max, min or sum; value column).  Rows
+    are dealt out by range of ``order_col``, which may be a struct: blocks hold
+    about equally many rows however unevenly the order is filled, and a key
+    with most of the rows spreads over all of them.  ``exclusive`` leaves out
+    the row itself; a row with nothing before it then gets null (0 for ``sum``).
+    Keys may be null; rows that tie in ``order_col`` come in any order.
+    """
+    keys = list(keys)
+    dealt = stored(df.repartitionByRange(order_col).withColumn("_blk", F.spark_partition_id()), "blocks")
+    inner = Window.partitionBy(*keys, "_blk").orderBy(order_col)
+    inner = inner.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
+    local = dealt.select("*", *[_AGGS[how](value).over(inner).alias(f"_in_{out}") for out, (how, value) in values.items()])
+    totals = dealt.groupBy(*keys, "_blk").agg(*[_AGGS[how](value).alias(out) for out, (how, value) in values.items()])
+    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carries = stored(
+        totals.select(
+            *[F.col(k).alias(f"_k_{k}") for k in keys],
+            F.col("_blk").alias("_of"),
+            *[_AGGS[how](out).over(before).alias(f"_carry_{out}") for out, (how, _) in values.items()],
+        ),
+        "carries",
+    )
+    if carries.count() <= BROADCAST_TOTALS:
+        carries = F.broadcast(carries)
+    same = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+    joined = local.join(carries, [F.col("_blk") == F.col("_of"), *same])
+    results = [_combine(how, F.col(f"_in_{out}"), F.col(f"_carry_{out}")).alias(out) for out, (how, _) in values.items()]
+    return joined.select(*df.columns, *results)

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import window_start
@@ -30,11 +30,10 @@ from .scan import running_aggregate
 
 # Largest lookup table (estimated bytes) shipped to every task as a broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-# Cells are narrowed while one holds more records than this ...
+# A cell with more records than this is cut into smaller ones, and these again,
+# down to the last level.
 MAX_RECORDS_PER_CELL = 32
-# ... but never beyond this many cells; past the broadcast limit the lookup
-# table is joined by shuffle instead.
-CELL_LIMIT = 8_000_000
+MAX_LEVELS = 8
 
 
 def saved(helper: DataFrame) -> DataFrame:
@@ -68,7 +67,11 @@ def watermark_records(per_second: DataFrame) -> DataFrame:
 
 
 class WatermarkIndex:
-    """Lookup structure answering ``max ts among rows with seq < q``."""
+    """Lookup structure answering ``max ts among rows with seq < q``.
+
+    Arrival numbers need not be evenly spread.  A cell that holds many records
+    is cut into as many cells as it has records, which form the next level.
+    """
 
     def __init__(self, events: DataFrame, time_col: str = "ts_s", order_col: str = "seq", records_per_cell: int = 1):
         self.time_col = time_col
@@ -79,77 +82,89 @@ class WatermarkIndex:
         stats = records.agg(F.count(F.lit(1)).alias("n")).crossJoin(
             per_second.agg(F.min("first_seq").alias("lo"), F.max("last_seq").alias("hi"))
         ).first()
-        n_records = int(stats["n"])
-        self.empty = stats["lo"] is None
-        self.lo = int(stats["lo"]) if not self.empty else 0
-        hi = int(stats["hi"]) if not self.empty else 0
-        self.n_records = n_records
-        self.n_cells = max(1, int(math.ceil(n_records / records_per_cell)))
-        self.width = max(1, (hi - self.lo) // self.n_cells + 1)
-        # Arrival numbers need not be evenly spread: while some cell holds
-        # many records, make cells narrower, keeping the table within a
-        # fixed multiple of the record count (and CELL_LIMIT).
-        cap = min(CELL_LIMIT, 16 * max(1, n_records))
-        for _ in range(3):
-            crowd = records.groupBy(self.cell_of("rec_seq")).count().agg(F.max("count")).first()[0] or 0
-            if crowd <= MAX_RECORDS_PER_CELL or self.n_cells >= cap:
-                break
-            self.n_cells = min(cap, self.n_cells * int(math.ceil(crowd / records_per_cell)))
-            self.width = max(1, (hi - self.lo) // self.n_cells + 1)
-            self.n_cells = (hi - self.lo) // self.width + 1
-        spark = events.sparkSession
-        by_cell = (
-            records.withColumn("cell", self.cell_of("rec_seq"))
-            .groupBy("cell")
-            .agg(
-                F.sort_array(F.collect_list(F.struct("rec_seq", "rec_ts"))).alias("recs"),
-                F.max("rec_ts").alias("cell_max"),
-            )
+        self.n_records = int(stats["n"])
+        self.lo = int(stats["lo"] or 0)
+        n_cells = max(1, math.ceil(self.n_records / records_per_cell))
+        self.width = max(1, (int(stats["hi"] or 0) - self.lo) // n_cells + 1)
+        self.levels = []
+        self.n_cells = 0
+        placed = records.withColumn("cell", F.expr(f"(rec_seq - {self.lo}L) div {self.width}L"))
+        while n_cells:
+            self.n_cells += n_cells
+            crowded, n_inside = self._crowded(placed)
+            self.levels.append(self._level(events.sparkSession.range(n_cells).toDF("cell"), placed, crowded))
+            if n_inside:
+                placed = placed.join(crowded, "cell").select("rec_seq", "rec_ts", _inner_cell("rec_seq").alias("cell"))
+            n_cells = n_inside
+
+    def _crowded(self, placed: DataFrame) -> tuple[DataFrame, int]:
+        """Cells to be cut further (cell, _start, _step, _parts, _base), and into how many parts in all."""
+        sizes = placed.groupBy("cell").agg(
+            F.count(F.lit(1)).alias("_parts"), F.min("rec_seq").alias("_start"), F.max("rec_seq").alias("_stop")
         )
-        cells = spark.range(self.n_cells).withColumnRenamed("id", "cell").join(by_cell, "cell", "left")
+        many = sizes.where(F.lit(len(self.levels) < MAX_LEVELS - 1) & (F.col("_parts") > MAX_RECORDS_PER_CELL))
+        step = F.expr("(_stop - _start) div _parts + 1")
+        many = saved(many.select("cell", "_start", step.alias("_step"), "_parts"))
+        inside = many.agg(F.sum("_parts")).first()[0] or 0
+        return running_aggregate(many, "cell", "_parts", "_base", how="sum"), inside
+
+    def _level(self, cells: DataFrame, placed: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Every cell with the watermark at its start and its records, or how it is cut further."""
+        tops = placed.groupBy("cell").agg(F.max("rec_ts").alias("cell_max"))
+        listed = placed.join(crowded, "cell", "left_anti").groupBy("cell")
+        listed = listed.agg(F.sort_array(F.collect_list(F.struct("rec_seq", "rec_ts"))).alias("recs"))
+        cells = cells.join(tops, "cell", "left").join(listed, "cell", "left").join(crowded, "cell", "left")
         cells = running_aggregate(cells, "cell", "cell_max", "prior_wm", how="max", exclusive=True, block_width=4096)
         # The first two records of a cell as plain columns keep the common
-        # case inside generated code; the array is kept only for crowded cells.
+        # case inside generated code; the array is kept only for fuller cells.
         recs = F.col("recs")
-        self.cells = cells.select(
-            "cell",
+        return cells.select(
+            F.col("cell").alias("_of"),
             "prior_wm",
             F.get(recs, 0)["rec_seq"].alias("r1_seq"),
             F.get(recs, 0)["rec_ts"].alias("r1_ts"),
             F.get(recs, 1)["rec_seq"].alias("r2_seq"),
             F.get(recs, 1)["rec_ts"].alias("r2_ts"),
             F.when(F.size(recs) > 2, F.slice(recs, 3, F.size(recs))).alias("rest"),
+            "_start",
+            "_step",
+            "_parts",
+            "_base",
         )
 
-    def cell_of(self, column: str):
-        return F.expr(f"(`{column}` - {self.lo}L) div {self.width}L")
-
     def estimated_bytes(self) -> int:
         return 32 * self.n_cells + 24 * self.n_records
 
     def attach(self, events: DataFrame, out_col: str = "wm", delay: int = 0) -> DataFrame:
         """Add ``out_col`` = watermark in force when each row arrived, minus ``delay``."""
-        cells = self.cells
-        if self.estimated_bytes() <= BROADCAST_LIMIT_BYTES:
-            cells = F.broadcast(cells)
         q = F.col(self.order_col)
-        keyed = events.withColumn("_cell", self.cell_of(self.order_col))
-        joined = keyed.join(cells, keyed["_cell"] == cells["cell"], "left")
-        crowded = F.when(
-            F.col("rest").isNotNull(),
-            F.array_max(F.transform(F.filter(F.col("rest"), lambda r: r["rec_seq"] < q), lambda r: r["rec_ts"])),
-        )
-        wm = F.greatest(
-            F.col("prior_wm"),
-            F.when(F.col("r1_seq") < q, F.col("r1_ts")),
-            F.when(F.col("r2_seq") < q, F.col("r2_ts")),
-            crowded,
-        )
-        if delay:
-            wm = F.try_subtract(wm, F.lit(delay))
-        return joined.withColumn(out_col, wm.cast("bigint")).drop(
-            "_cell", "cell", "prior_wm", "r1_seq", "r1_ts", "r2_seq", "r2_ts", "rest"
-        )
+        marked = events.withColumn("_cell", F.expr(f"(`{self.order_col}` - {self.lo}L) div {self.width}L"))
+        marked = marked.withColumn("_wm", F.lit(None).cast("bigint"))
+        for cells in self.levels:
+            if self.estimated_bytes() <= BROADCAST_LIMIT_BYTES:
+                cells = F.broadcast(cells)
+            rest = F.when(
+                F.col("rest").isNotNull(),
+                F.array_max(F.transform(F.filter(F.col("rest"), lambda r: r["rec_seq"] < q), lambda r: r["rec_ts"])),
+            )
+            wm = F.greatest(
+                F.col("_wm"),
+                F.col("prior_wm"),
+                F.when(F.col("r1_seq") < q, F.col("r1_ts")),
+                F.when(F.col("r2_seq") < q, F.col("r2_ts")),
+                rest,
+            )
+            inner = _inner_cell(self.order_col)
+            marked = marked.join(cells, F.col("_cell") == F.col("_of"), "left")
+            marked = marked.select(*events.columns, wm.alias("_wm"), inner.alias("_cell"))
+        wm = F.try_subtract("_wm", F.lit(delay)) if delay else F.col("_wm")
+        return marked.withColumn(out_col, wm.cast("bigint")).drop("_cell", "_wm")
+
+
+def _inner_cell(order_col: str) -> Column:
+    """The next level's cell of a row in a crowded cell; null in others."""
+    part = F.expr(f"(`{order_col}` - _start) div _step")
+    return F.when(F.col("_start").isNotNull(), F.col("_base") + F.greatest(F.lit(0), F.least(part, F.col("_parts") - 1)))
 
 
 def with_watermark(events: DataFrame, delay: int = 0, time_col: str = "ts_s", order_col: str = "seq", out_col: str = "wm") -> DataFrame:
@@ -199,6 +214,32 @@ def window_thresholds(events: DataFrame, size: int, offsets: dict[str, int], ord
     return found.groupBy("window_start").pivot("name", list(offsets)).agg(F.first("first_after"))
 
 
+def joint_thresholds(events: DataFrame, size: int, collector: str, collectors: int, order_col: str = "seq") -> DataFrame:
+    """Per tumbling window start: the arrival by which every collector has passed the window's end.
+
+    Columns window_start and t_all.  The slowest collector decides, so an
+    event still counts while its ``seq`` is at most ``t_all``, which is the
+    largest number there is if some collector never gets that far.  Both
+    tables have one row per collector and window with events.
+    """
+    firsts = events.groupBy(collector, window_start("ts_s", size).alias("at")).agg(F.min(order_col).alias("first"))
+    by_time = Window.partitionBy(collector).orderBy("at")
+    onward = by_time.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # From one window with events on, the next one's first arrival is what passes a window's end.
+    passed = firsts.select(
+        collector,
+        F.lag("at", 1, -(2**63)).over(by_time).alias("window_start"),
+        F.min("first").over(onward).alias("passes"),
+    )
+    never = F.lit(2**63 - 1)
+    last = firsts.groupBy(collector).agg(F.max("at").alias("window_start"), never.alias("passes"))
+    steps = saved(passed.unionByName(last))
+    seen = steps.agg(F.count_distinct(F.struct(collector))).first()[0]
+    slowest = steps.groupBy("window_start").agg(F.max("passes").alias("passes"))
+    found = running_aggregate(slowest, "window_start", "passes", "t_all", how="max", exclusive=False, block_width=4096 * size)
+    return found.select("window_start", (F.col("t_all") if seen >= collectors else never).alias("t_all"))
+
+
 # Largest window-threshold table (rows) joined by broadcast; larger ones shuffle.
 BROADCAST_WINDOW_ROWS = 1_000_000
 

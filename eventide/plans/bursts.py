@@ -20,14 +20,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import event_ms, event_time, floor_div, window_start
 from ..operators.coverage import coverage_segments, coverage_segments_multi, expand_ranges, expand_segments
-from ..operators.scan import keyed_running_sums
+from ..operators.scan import keyed_running_sums, running_by_key
 from ..session import ensure_checkpoint_dir
-from ..operators.watermark import arrived_before, attach_window_thresholds, saved, with_watermark, with_window_status
+from ..operators.watermark import (
+    BROADCAST_WINDOW_ROWS,
+    arrived_before,
+    attach_window_thresholds,
+    joint_thresholds,
+    saved,
+    with_watermark,
+    with_window_status,
+)
 from ..operators.windows import DROPPED, LATE, ON_TIME, status, with_tumbling_window, with_window_ranges
 from ..sources.tables import timed_events
 
@@ -421,20 +429,43 @@ def bursts_of_logs(lines: DataFrame, size: int = SIZE, threshold: int = THRESHOL
 
     ``lines`` has file_name, line_no, ts_s and type.  Files in one folder are
     one log in order of name and line.  An event counts unless an earlier
-    line of its log lies at or past its window's end.  The running maximum
-    inside a file comes from the file's lines, the one before it from a table
-    with one row per file.
+    line of its log lies at or past its window's end.
     """
     log = F.regexp_extract("file_name", "^(.*)/", 1)
-    before = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    files = lines.groupBy("file_name").agg(F.max("ts_s").alias("_top"))
-    earlier = Window.partitionBy(log).orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.select(F.col("file_name").alias("_file"), F.max("_top").over(earlier).alias("_carry"))
-    events = lines.withColumn("_within", F.max("ts_s").over(before)).join(files, F.col("file_name") == F.col("_file"))
-    marked = with_tumbling_window(events, size).withColumn("wm", F.greatest("_within", "_carry"))
-    counted = marked.where(F.col("wm").isNull() | (F.col("wm") < F.col("window_end")))
-    counts = counted.groupBy("window_start", "window_end", "type").agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.where(F.col("cnt") > F.lit(threshold))
+    events = lines.select(log.alias("log"), F.struct("file_name", "line_no").alias("place"), "ts_s", "type")
+    marked = running_by_key(events, ["log"], "place", {"wm": ("max", "ts_s")}, exclusive=True)
+    return _count_above(with_tumbling_window(marked, size), F.col("wm").isNull() | (F.col("wm") < F.col("window_end")), threshold)
+
+
+def _count_above(events: DataFrame, counts: Column, threshold: int) -> DataFrame:
+    """Windows and types with more than ``threshold`` events for which ``counts`` holds."""
+    found = events.where(counts).groupBy("window_start", "window_end", "type").agg(F.count(F.lit(1)).alias("cnt"))
+    return _above(found, threshold)
+
+
+def parallel_bursts(
+    events: DataFrame, collector: Column, collectors: int, size: int = SIZE, threshold: int = THRESHOLD
+) -> DataFrame:
+    """Tumbling bursts per type when ``collectors`` senders deliver side by side.
+
+    ``collector`` says who sent an event (null is a sender of its own).  Each
+    sender has a running maximum of event time, and the smallest of them is the
+    watermark; there is none before every sender has been heard.  A window thus
+    stays open for the slowest sender, however far ahead the others are.
+    """
+    timed = timed_events(events).select("seq", "ts_s", "type", collector.alias("collector"))
+    thresholds = saved(joint_thresholds(timed, size, "collector", collectors))
+    if thresholds.count() <= BROADCAST_WINDOW_ROWS:
+        thresholds = F.broadcast(thresholds)
+    windowed = with_tumbling_window(timed, size).join(thresholds, "window_start")
+    return _count_above(windowed, F.col("seq") <= F.col("t_all"), threshold)
+
+
+def running_reduce(events: DataFrame) -> DataFrame:
+    """After every event: the time of its type's first arrival and the type's total weight so far."""
+    view = input_view(events).select("seq", "type", "weight", F.struct("seq", "ts_s").alias("arrival"))
+    totals = running_by_key(view, ["type"], "seq", {"first": ("min", "arrival"), "weight_sum": ("sum", "weight")})
+    return totals.select("seq", "type", F.col("first.ts_s").alias("first_ts_s"), "weight_sum")
 
 
 def first_alerts(events: DataFrame, size: int = SIZE, lateness: int = 30, threshold: int = THRESHOLD) -> DataFrame:

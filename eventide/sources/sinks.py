@@ -34,21 +34,23 @@ def overwrite_span(df: DataFrame, path: str, start: int, end: int) -> None:
 
     ``df`` has window_start and window_end and may hold further windows, which
     are left out.  The table is partitioned by hour of window start; windows
-    of the span's edge hours that reach outside it are written back.  Every
-    hour of the span gets a row without a window, so hours that have no
-    results any more are emptied too.
+    of the span's edge hours that reach outside it are written back.  Hours
+    that hold results keep a row without a window, so they are emptied if they
+    have none any more.
     """
     spark = df.sparkSession
+    first_hour = start - start % 3600
     inside = (F.col("window_start") >= start) & (F.col("window_end") <= end)
-    hours = spark.range(start - start % 3600, max(start, end), 3600).withColumnRenamed("id", "span_hour")
     fresh = df.where(inside).withColumn("span_hour", _hour("window_start"))
-    fresh = fresh.unionByName(hours, allowMissingColumns=True)
     if path_exists(spark, path):
         ensure_checkpoint_dir(spark)
-        old = spark.read.parquet(path)
-        touched = (F.col("span_hour") >= start - start % 3600) & (F.col("span_hour") < end)
+        old = spark.read.parquet(path).where((F.col("span_hour") >= first_hour) & (F.col("span_hour") < end))
+        kept = old.where(F.col("window_start").isNotNull() & ~inside)
+        kept = kept.unionByName(old.select("span_hour").distinct(), allowMissingColumns=True)
         # Saved first, because the write below replaces the files it comes from.
-        fresh = fresh.unionByName(old.where(touched & F.col("window_start").isNotNull() & ~inside).checkpoint(eager=True))
+        fresh = fresh.unionByName(kept.checkpoint(eager=True))
+    else:  # one row, so that even an empty table has columns
+        fresh = fresh.unionByName(spark.range(first_hour, first_hour + 1).toDF("span_hour"), allowMissingColumns=True)
     _write_hours(fresh, path)
 
 

@@ -47,6 +47,14 @@ def test_span_keeps_windows_that_reach_outside_it(spark, tmp_path):
     assert _windows(spark, path) == [100, 7150, 7199, 7300, 9000, 10800]
 
 
+def test_a_stray_early_window_adds_one_hour(spark, tmp_path):
+    path = str(tmp_path / "results")
+    for _ in range(2):
+        sinks.overwrite_span(spark.createDataFrame([(s, s + 60, "RT", 101) for s in (-7_200_000, 3600)], RESULTS), path, -7_200_000, 7200)
+        assert len([name for name in os.listdir(path) if "span_hour" in name]) == 2
+        assert _windows(spark, path) == [-7_200_000, 3600]
+
+
 def test_span_without_results_is_emptied(spark, tmp_path):
     path = str(tmp_path / "results")
     sinks.overwrite_span(spark.createDataFrame([(s, s + 60, "RT", 101) for s in (0, 3600, 7200)], RESULTS), path, 0, 10800)

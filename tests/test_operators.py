@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from eventide.operators.scan import keyed_running_sums, running_aggregate
+from eventide.operators.scan import keyed_running_sums, running_aggregate, running_by_key
 
 
 @pytest.mark.parametrize("block", [1, 3, 1000])
@@ -40,3 +40,18 @@ def test_running_aggregate(spark, how, exclusive):
         else:
             expect = (max if how == "max" else min)(seen) if seen else None
         assert got[o] == expect
+
+
+@pytest.mark.parametrize("exclusive", [True, False])
+def test_running_by_key_spreads_a_hot_key(spark, exclusive):
+    rng = random.Random(9)
+    rows = [(rng.choice(["hot", "hot", "hot", "x", None]), f"f{i // 90}", i % 90, rng.choice([None, i, 5])) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, f string, n int, v bigint").selectExpr("k", "struct(f, n) AS place", "v")
+    found = running_by_key(df, ["k"], "place", {"top": ("max", "v"), "total": ("sum", "v")}, exclusive).collect()
+    seen, expected = {}, {}
+    for key, f, n, value in rows:
+        before = list(seen.setdefault(key, []))
+        seen[key] += [value] if value is not None else []
+        known = before if exclusive else seen[key]
+        expected[f, n] = key, max(known, default=None), sum(known)
+    assert {tuple(r.place): (r.k, r.top, r.total) for r in found} == expected

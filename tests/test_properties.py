@@ -1,14 +1,17 @@
 """Randomised checks against a record-by-record model of the rules."""
 
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from eventide.operators.watermark import WatermarkIndex
 from eventide.plans import bursts
 
-from .helpers import events, model_final, model_log, model_watermarks
+from .helpers import SCHEMA, events, model_final, model_log, model_watermarks
 
 TYPES = ["RT", "MT", None, "rt"]
 
@@ -77,8 +80,6 @@ def test_results_ignore_partitioning(spark, partitions):
 
 @pytest.mark.parametrize("records_per_cell", [1, 3, 50])
 def test_crowded_cells_give_the_same_watermarks(spark, records_per_cell):
-    from eventide.operators.watermark import WatermarkIndex
-
     rng = random.Random(records_per_cell)
     rows = [(i, rng.randint(0, 500), "RT") for i in range(1, 200)]
     ev = events(spark, rows)
@@ -94,3 +95,27 @@ def test_unevenly_spread_arrival_numbers(spark):
     rows = [(s, rng.randint(0, 900), "RT") for s in seqs]
     got = {r.seq: r.wm for r in bursts.watermark_trace(events(spark, rows)).collect()}
     assert got == model_watermarks(rows)
+
+
+def test_clumped_arrival_numbers_are_cut_again(spark):
+    # Two clumps of single steps, far apart, beside a third with wide steps.
+    seqs = [2**33 * part + i for part in (0, 1) for i in range(1, 120)] + [2**50 + 2**20 * i for i in range(60)]
+    rng = random.Random(5)
+    rows = [(s, 10 * i + rng.randint(-40, 10), "RT") for i, s in enumerate(seqs)]
+    index = WatermarkIndex(events(spark, rows))
+    assert len(index.levels) > 1
+    assert {r.seq: r.wm for r in index.attach(events(spark, rows)).collect()} == model_watermarks(rows)
+
+
+@pytest.mark.parametrize("collectors", [3, 4])
+def test_slowest_collector_holds_windows_open(spark, collectors):
+    rng = random.Random(collectors)
+    rows = [(i, rng.choice([0, 1, 1, 1, 2]), None, 3 * i - 150 * rng.randint(0, 3) - (i > 100) * 2**40, "RT") for i in range(200)]
+    marks, counts = {}, Counter()
+    for _, sender, _, ts, _ in rows:
+        start = ts - ts % 60
+        if len(marks) < collectors or min(marks.values()) < start + 60:
+            counts[start] += 1
+        marks[sender] = max(ts, marks.get(sender, ts))
+    found = bursts.parallel_bursts(spark.createDataFrame(rows, SCHEMA), F.col("user_a"), collectors, threshold=0)
+    assert {r.window_start: r.cnt for r in found.collect()} == counts
