@@ -207,7 +207,7 @@ def near_duplicate_groups(docs: DataFrame, radius: int = 3, shingle: int = 3, id
 def drop_near_duplicates(docs: DataFrame, radius: int = 3, shingle: int = 3) -> DataFrame:
     """``docs`` with one row of every near-duplicate group, the smallest doc_id's."""
     rows = numbered(docs, "documents-to-compare")
-    ranked = rows.select("row_id", "row.text")
-    groups = near_duplicate_groups(ranked, radius, shingle, id_col="row_id")
-    dropped = groups.where("row_id <> component_id").select("row_id")
+    order = F.struct(F.col("row.doc_id").isNull().alias("nameless"), "row.doc_id", "row_id")
+    groups = near_duplicate_groups(rows.select(order.alias("id"), "row.text"), radius, shingle, id_col="id")
+    dropped = groups.where("id.row_id <> component_id.row_id").select("id.row_id")
     return rows.join(dropped, "row_id", "left_anti").select("row.*")

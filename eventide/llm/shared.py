@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import work_path
+from ..sources.stores import open_store
 
 # Blanks are the space and the characters from tab to carriage return; a word
 # is a run of anything else.
@@ -29,14 +31,20 @@ def literal_table(spark: SparkSession, columns: Sequence[str], rows: Iterable[Se
     return spark.range(1).select(F.inline(F.array(*fields)))
 
 
-# Lists that take note of the intermediate folders made while they are here.
-_notes: list[list[str]] = []
+class _Notes(threading.local):
+    """Lists that take note of the intermediate folders this thread makes while they are here."""
+
+    def __init__(self):
+        self.lists: list[list[str]] = []
+
+
+_notes = _Notes()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path in the session's shared work folder for intermediate data."""
     path = work_path(spark, name)
-    for made in _notes:
+    for made in _notes.lists:
         made.append(path)
     return path
 
@@ -44,17 +52,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 @contextmanager
 def noting_scratch(made: list[str]) -> Iterator[None]:
     """Add every intermediate folder that operators make inside to ``made``."""
-    _notes.append(made)
+    _notes.lists.append(made)
     try:
         yield
     finally:
-        _notes.remove(made)
+        _notes.lists.pop()
 
 
 def remove_scratch(made: list[str]) -> None:
     """Delete noted folders; only once all results that read them are saved."""
     while made:
-        store, path = fs.FileSystem.from_uri(made.pop())
+        store, path = open_store(made.pop())
         if store.get_file_info(path).type == fs.FileType.Directory:
             store.delete_dir(path)
 

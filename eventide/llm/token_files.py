@@ -18,7 +18,6 @@ from itertools import chain
 
 import pyarrow as pa
 import regex
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +25,7 @@ from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from ..sources.stores import open_store
 from .frames import FrameReader, FrameWriter
 
 ID_BYTES = 4
@@ -134,7 +134,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         if first is None:
             return
         encode = encoder(definition.value).encode
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = open_store(folder)
         name = f"{uuid.uuid4().hex}.ids.zst"
         store.create_dir(base, recursive=True)
         documents = ids = 0
@@ -171,7 +171,7 @@ def read_token_files(spark: SparkSession, folder: str, id_col: str = "doc_id") -
     files = manifest.withColumn("before", F.coalesce(F.sum("ids").over(earlier), F.lit(0)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = open_store(folder)
         for batch in batches:
             for name, start in zip(batch["file"].to_pylist(), batch["before"].to_pylist()):
                 with store.open_input_file(f"{base}/{name}") as source:

@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.stores import open_store
 from .shared import scratch_path, written
 
 LEAF = 512
@@ -27,6 +27,8 @@ SHARD_ROWS = 50_000
 QUERIES_PER_TASK = 512
 # Whole numbers up to this are exact as 64-bit floats.
 EXACT = 2.0**53
+# The score of a place that no vector has taken yet, and the highest there is.
+NONE, HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 class BallTree:
@@ -72,13 +74,26 @@ class BallTree:
         return tree
 
 
+def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact products of whole components; those beyond 64 bits become the nearest number within."""
+    largest = np.linalg.norm(queries, axis=1).max() * np.linalg.norm(vectors, axis=1).max()
+    if largest < EXACT:
+        return (queries @ vectors.T).astype(np.int64)
+    if largest < HIGHEST / 2:
+        return queries.astype(np.int64) @ vectors.astype(np.int64).T
+    whole = np.frompyfunc(int, 1, 1)
+    return np.clip(whole(queries) @ whole(vectors).T, NONE + 1, HIGHEST).astype(np.int64)
+
+
 class Best:
     """The k best (score, smallest id) of each query in a block."""
 
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
         self.query_ids, self.queries, self.k = query_ids, queries, k
         self.lengths = np.linalg.norm(queries, axis=1)
-        self.scores = np.full((len(queries), k), -np.inf)
+        self.scores = np.full((len(queries), k), NONE)
+        # The score to beat; any will do until k are found.
+        self.least = np.full(len(queries), -np.inf)
         self.ids = np.full((len(queries), k), np.iinfo(np.int64).max)
 
     def search(self, tree: BallTree) -> None:
@@ -88,7 +103,7 @@ class Best:
             bound = self.queries[active] @ tree.centres[node] + self.lengths[active] * tree.radii[node]
             # Slack for rounding; equal scores may still win by a smaller id.
             bound += 1e-9 * (1 + np.abs(bound)) + 1e-9 * self.lengths[active] * np.linalg.norm(tree.centres[node])
-            open_to = bound >= self.scores[active, -1]
+            open_to = bound >= self.least[active]
             if open_to.any():
                 heapq.heappush(waiting, (-bound[open_to].max(), node, active[open_to], bound[open_to]))
 
@@ -96,7 +111,7 @@ class Best:
         reach(0, np.arange(len(self.queries)))
         while waiting:
             _, node, active, bound = heapq.heappop(waiting)
-            active = active[bound >= self.scores[active, -1]]
+            active = active[bound >= self.least[active]]
             if not len(active):
                 continue
             if tree.children[node][0] >= 0:
@@ -107,15 +122,16 @@ class Best:
                 self._take(active, tree.ids[start:stop], tree.vectors[start:stop])
 
     def _take(self, active: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
-        scores = self.queries[active] @ vectors.T
-        scores[self.query_ids[active][:, None] == ids] = -np.inf
-        better = (scores >= self.scores[active, -1:]) & np.isfinite(scores)
+        scores = inner_products(self.queries[active], vectors)
+        better = (scores >= self.scores[active, -1:]) & (self.query_ids[active][:, None] != ids)
         for row in np.flatnonzero(better.any(axis=1)):
             query, new = active[row], np.flatnonzero(better[row])
             all_scores = np.concatenate([self.scores[query], scores[row, new]])
             all_ids = np.concatenate([self.ids[query], ids[new]])
-            first = np.lexsort((all_ids, -all_scores))[: self.k]
+            first = np.lexsort((all_ids, ~all_scores))[: self.k]
             self.scores[query], self.ids[query] = all_scores[first], all_ids[first]
+            if self.scores[query, -1] != NONE:
+                self.least[query] = self.scores[query, -1]
 
 
 def whole_components(vector: str, scale: int) -> Column:
@@ -140,8 +156,8 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, scale: int = 64, id_
     query's own id.  Components become floor(scale * x), so scores are whole
     and exact; equal scores go to the smaller id.  Rows with a null id, a null
     vector, or a null or non-finite component take no part.  Shorter vectors
-    count as filled up with zeros.  Raises if products could exceed 2**53, the
-    largest exact score.  Fewer than k candidates give fewer rows.
+    count as filled up with zeros.  Components and scores beyond 64 bits count
+    as the nearest number within.  Fewer than k candidates give fewer rows.
     """
     spark = vectors.sparkSession
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -149,10 +165,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, scale: int = 64, id_
     usable = written(
         usable.select(F.col(id_col).alias("id"), whole_components("embedding", scale).alias("v"), queries.alias("asks")), "vectors"
     )
-    square = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
-    rows, width, largest = usable.agg(F.count(F.lit(1)), F.max(F.size("v")), F.max(square)).first()
-    if largest is not None and largest >= EXACT:
-        raise ValueError("components are too large for exact scores; use a smaller scale")
+    rows, width = usable.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
     width = width or 0
     folder = scratch_path(spark, "ball-trees")
 
@@ -161,7 +174,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, scale: int = 64, id_
         if own:
             shard = pa.Table.from_batches(own).combine_chunks()
             tree = BallTree(shard["id"].to_numpy(), matrix(shard["v"].combine_chunks(), width))
-            store, base = fs.FileSystem.from_uri(folder)
+            store, base = open_store(folder)
             name = f"{uuid.uuid4().hex}.npz"
             store.create_dir(base, recursive=True)
             with store.open_output_stream(f"{base}/{name}", compression=None) as sink:
@@ -177,20 +190,20 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, scale: int = 64, id_
         if not own:
             return
         asked = pa.Table.from_batches(own).combine_chunks()
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = open_store(folder)
         ids, block = asked["id"].to_numpy(), matrix(asked["v"].combine_chunks(), width)
         for at in range(0, len(ids), QUERIES_PER_TASK):
             best = Best(ids[at : at + QUERIES_PER_TASK], block[at : at + QUERIES_PER_TASK], k)
             for name in trees:
                 with store.open_input_file(f"{base}/{name}") as source:
                     best.search(BallTree.load(source.read()))
-            query, place = np.nonzero(np.isfinite(best.scores))
+            query, place = np.nonzero(best.scores != NONE)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(best.query_ids[query], pa.int64()),
                     pa.array(place + 1, pa.int32()),
                     pa.array(best.ids[query, place], pa.int64()),
-                    pa.array(best.scores[query, place].astype(np.int64), pa.int64()),
+                    pa.array(best.scores[query, place], pa.int64()),
                 ],
                 ["query_id", "rank", "id", "score"],
             )
