@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import path_exists
 from .shared import BLANKS, numbered, scratch_path, written
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,8 +24,8 @@ def normalised(text: str) -> Column:
     return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), BLANKS, " ")
 
 
-def remember(arrivals: DataFrame, path: str, job: str) -> DataFrame:
-    """State after all rows landed in ``path``: digest, keep (nameless, id, row_id), copies.
+def remember(arrivals: DataFrame, landed: str, job: str) -> DataFrame:
+    """State after all rows landed under ``landed``: digest, keep (batch, nameless, id, row_id), copies.
 
     ``arrivals`` gives the schema.  ``job`` holds the stream's progress and
     state: calling again with the same folder reads only what has landed
@@ -35,63 +36,78 @@ def remember(arrivals: DataFrame, path: str, job: str) -> DataFrame:
     # Else every state partition reserves 4 MB of disk, however little it holds.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keep = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "row_id")).alias("keep")
-    seen = (
-        session.readStream.schema(arrivals.schema).parquet(path).groupBy("digest").agg(keep, F.count(F.lit(1)).alias("copies"))
-    )
+    keep = F.min(F.struct("batch", F.col("id").isNull().alias("nameless"), "id", "row_id")).alias("keep")
+    rows = session.readStream.schema(arrivals.schema).parquet(f"{landed}/*")
+    seen = rows.groupBy("digest").agg(keep, F.count(F.lit(1)).alias("copies"))
 
-    def save(changed: DataFrame, batch: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{job}/changes/batch={batch}")
+    def save(changed: DataFrame, number: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{job}/changes/number={number}")
 
     stream = seen.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", f"{job}/progress")
     stream.trigger(availableNow=True).start().awaitTermination()
     changes = arrivals.sparkSession.read.schema(seen.schema).parquet(f"{job}/changes")
-    # Later changes of a digest only lower the identifier and raise the count.
+    # Later changes of a digest only lower what is kept and raise the count.
     return changes.groupBy("digest").agg(F.min("keep").alias("keep"), F.max("copies").alias("copies"))
 
 
-def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", digest_bits: int = 256) -> DataFrame:
+def duplicate_groups(
+    docs: DataFrame, id_col: str = "doc_id", digest_bits: int = 256, memory: str | None = None, batch: int = 0
+) -> DataFrame:
     """One row per document: id, keep_id, group_size, kept, text_sha256.
 
     Texts are equal when identical after each run of blanks becomes one space;
     null counts as empty.  Of equal texts the smallest id stays (null ids last;
     of repeated ids, one row).  ``digest_bits`` shortens the digest that finds
     candidates; results do not depend on it.
+
+    Documents that arrive over time are numbered in batches, in rising order,
+    and share a ``memory`` folder.  A text of an earlier batch then keeps its
+    row there, so no later copy stays.  ``group_size`` counts copies in this
+    batch.  Repeating a batch, after a failure for instance, gives the rows
+    that first landed and the same result.
     """
+    spark = docs.sparkSession
     rows = docs.select(
         F.col(id_col).alias("id"), F.coalesce("text", F.lit("")).alias("text"), F.sha2(normalised("text"), 256).alias("sha")
     )
     digest = F.substring("sha", 1, digest_bits // 4)
-    landed = rows.withColumn("digest", digest).withColumn("row_id", F.monotonically_increasing_id())
-    settled = None
-    while landed is not None:
-        path = scratch_path(docs.sparkSession, "landed")
-        landed.write.parquet(path)
-        landed = docs.sparkSession.read.schema(landed.schema).parquet(path)
-        state = written(
-            remember(landed.select("id", "digest", "row_id"), path, scratch_path(docs.sparkSession, "seen")), "seen"
-        )
-        met = landed.join(state, "digest").select(
+    arriving = rows.withColumns({"digest": digest, "row_id": F.monotonically_increasing_id(), "batch": F.lit(batch)})
+    settled, level = None, 0
+    while arriving is not None:
+        folder = f"{memory}/level-{level}" if memory else scratch_path(spark, "texts")
+        path = f"{folder}/landed/{batch}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            arriving.write.mode("overwrite").parquet(path)
+        landed = spark.read.schema(arriving.schema).parquet(path)
+        state = remember(landed.select("id", "digest", "row_id", "batch"), f"{folder}/landed", f"{folder}/seen")
+        met = landed.join(written(state, "seen"), "digest").select(
             "id", "row_id", "sha", "digest", "keep", F.when(F.col("copies") > 1, F.col("text")).alias("text")
         )
         met = written(met, "met")
         hits = met.where(F.col("text").isNotNull())
-        first = written(
-            hits.where("row_id = keep.row_id").select("digest", F.col("text").alias("content")), "first-content"
-        )
-        checked = hits.join(first, "digest").withColumn("same", normalised("text") == normalised("content"))
+        own = (F.col("keep.batch") == batch) & (F.col("row_id") == F.col("keep.row_id"))
+        first = hits.where(own).select("digest", F.col("text").alias("content"))
+        if memory:
+            # Where the state says that the content of earlier batches lies.
+            places = hits.where(F.col("keep.batch") < batch).select("digest", "keep.batch", "keep.row_id").distinct()
+            earlier = spark.read.schema(arriving.schema).parquet(f"{folder}/landed/*").select("batch", "row_id", "text")
+            first = first.unionByName(earlier.join(places, ["batch", "row_id"]).select("digest", F.col("text").alias("content")))
+        checked = hits.join(written(first, "first-content"), "digest")
+        checked = checked.withColumn("same", normalised("text") == normalised("content"))
         checked = written(checked.drop("content"), "checked")
         sure = met.where(F.col("text").isNull()).unionByName(checked.where("same").drop("same")).drop("text", "digest")
+        sure = sure.withColumn("level", F.lit(level))
         settled = sure if settled is None else settled.unionByName(sure)
-        others = checked.where("not same").drop("same", "keep")
-        landed = None if others.isEmpty() else others
-    sizes = settled.groupBy(F.col("keep.row_id").alias("keeper")).agg(F.count(F.lit(1)).alias("group_size"))
+        others = checked.where("not same").drop("same", "keep").withColumn("batch", F.lit(batch))
+        arriving, level = None if others.isEmpty() else others, level + 1
+    settled = settled.withColumn("keeper", F.struct("level", "keep.batch", "keep.row_id"))
+    sizes = settled.groupBy("keeper").agg(F.count(F.lit(1)).alias("group_size"))
     sizes = written(sizes, "group-sizes")
-    return settled.withColumn("keeper", F.col("keep.row_id")).join(sizes, "keeper").select(
+    return settled.join(sizes, "keeper").select(
         F.col("id").alias(id_col),
         F.col("keep.id").alias("keep_id"),
         "group_size",
-        (F.col("row_id") == F.col("keeper")).alias("kept"),
+        ((F.col("keep.batch") == batch) & (F.col("row_id") == F.col("keep.row_id"))).alias("kept"),
         F.col("sha").alias("text_sha256"),
     )
 

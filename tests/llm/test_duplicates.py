@@ -45,6 +45,18 @@ def test_equal_texts_keep_the_smallest_id(spark):
         assert sum(r.kept for r in found) == len(by_text)
 
 
+def test_later_batches_remember_earlier_texts(spark, tmp_path):
+    batches = [[(5, "a b"), (6, "c"), (7, "d")], [(1, "a  b"), (2, "e"), (3, "e"), (4, None)], [(0, "e"), (9, ""), (8, "f")]]
+    expected = [{(5, 5, True), (6, 6, True), (7, 7, True)}, {(1, 5, False), (2, 2, True), (3, 2, False), (4, 4, True)}]
+    expected += [{(0, 2, False), (9, 4, False), (8, 8, True)}]
+    for bits in (256, 4):
+        memory = str(tmp_path / str(bits))
+        for number in (0, 1, 1, 2):  # one batch is repeated
+            docs = spark.createDataFrame(batches[number], "doc_id bigint, text string")
+            found = exact_duplicates.duplicate_groups(docs, digest_bits=bits, memory=memory, batch=number).collect()
+            assert {(r.doc_id, r.keep_id, r.kept) for r in found} == expected[number]
+
+
 def test_dropping_duplicates_keeps_one_whole_row(spark):
     kept = exact_duplicates.drop_duplicates(_docs(spark))
     assert kept.columns == ["doc_id", "text", "keep_id", "digest"]
