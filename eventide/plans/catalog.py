@@ -10,7 +10,6 @@ allowed lateness named in each query.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..session import work_path
 from ..sources import log_lines, sinks
@@ -291,11 +290,6 @@ def adoption_curve(spark: SparkSession, folder: str) -> DataFrame:
     return network.adoption_curve(_interactions(spark, folder))
 
 
-def parallel_collectors_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """Minute bursts above 100 when four collectors deliver side by side, each a quarter of the acting users."""
-    return bursts.parallel_bursts(_interactions(spark, folder), F.pmod("user_a", F.lit(4)), 4)
-
-
 def running_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """After every event, its type's first arrival time and running total."""
     return bursts.running_reduce(_interactions(spark, folder))

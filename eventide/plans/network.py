@@ -101,6 +101,38 @@ def influence_rank(interactions: DataFrame, damping: float = 0.85, tolerance: fl
     return scores.join(F.broadcast(whole)).select("user_id", (F.col("total") / F.col("whole")).alias("score"))
 
 
+def spread_tree(interactions: DataFrame) -> DataFrame:
+    """Who drew each acting user in: user_id, first_ts_s, parent_id, root_id, depth.
+
+    A user's parent is the target of the user's first event (by time, then
+    arrival), if that target had acted before; other users are roots, with no
+    parent and depth 0.  Following parents from user to user would take as many
+    joins as the longest chain has steps; here every user's way up doubles in
+    each round, so a chain of a million takes twenty.
+    """
+    order = F.struct("ts_s", "seq", "user_b")
+    firsts = stored(timed_events(interactions).groupBy("user_a").agg(F.min(order).alias("first")), "first-events")
+    when = F.struct("first.ts_s", "first.seq")
+    others = firsts.select(F.col("user_a").alias("other"), when.alias("acted"))
+    drawn = firsts.join(others, (F.col("first.user_b") == F.col("other")) & (F.col("acted") < when), "left")
+    users = drawn.select(
+        F.col("user_a").alias("user_id"), F.col("first.ts_s").alias("first_ts_s"), F.col("other").alias("parent_id")
+    )
+    users = stored(users, "parents")
+    depth = F.col("parent_id").isNotNull().cast("int").alias("depth")
+    ways = users.select("user_id", F.coalesce("parent_id", "user_id").alias("root_id"), depth)
+    added = 1
+    while added:
+        above = ways.select(F.col("user_id").alias("root_id"), F.col("root_id").alias("higher"), F.col("depth").alias("more"))
+        longer = ways.join(above, "root_id").select(
+            "user_id", F.col("higher").alias("root_id"), (F.col("depth") + F.col("more")).alias("depth"), "more"
+        )
+        ways = stored(longer, "ways")
+        added = ways.agg(F.max("more")).first()[0]
+        ways = ways.drop("more")
+    return users.join(ways, "user_id").select("user_id", "first_ts_s", "parent_id", "root_id", "depth")
+
+
 def adoption_curve(interactions: DataFrame, size: int = SIZE) -> DataFrame:
     """Per minute and type: acting users, those acting for the first time, and
     all who have acted so far.

@@ -90,7 +90,7 @@ def test_influence_solves_the_equations(spark):
 
 def test_empty_table(spark):
     frame = spark.createDataFrame([], SCHEMA)
-    for report in (network.burst_conversations, network.influence_rank, network.adoption_curve, bursts.burst_lift):
+    for report in (network.burst_conversations, network.influence_rank, network.adoption_curve, network.spread_tree, bursts.burst_lift):
         assert report(frame).collect() == []
 
 
@@ -109,6 +109,15 @@ def test_adoption_counts_users_once(spark):
     assert got == Counter([(0, 60, "RT", 2, 2, 2), (60, 120, "RT", 2, 1, 3), (60, 120, None, 1, 1, 1), (99_960, 100_020, "RT", 1, 0, 3)])
 
 
+def test_spread_follows_long_chains(spark):
+    # Each of 70 users answers the one before; then a loop, an answer to oneself and to users who act later or never.
+    rows = [(i, i, i - 1 if i else None, 10, "RT") for i in range(70)] + [(70, 0, 69, 11, "RT"), (71, 5, 2, None, "RT")]
+    rows += [(80, 100, 101, 20, None), (81, 101, 100, 20, None), (82, 102, 102, 5, "RT"), (83, 103, 999, 5, "RT")]
+    found = {tuple(r) for r in network.spread_tree(spark.createDataFrame(rows, SCHEMA)).collect()}
+    chain = {(i, 10, i - 1 if i else None, 0, i) for i in range(70)}
+    assert found == chain | {(100, 20, None, 100, 0), (101, 20, 100, 100, 1), (102, 5, None, 102, 0), (103, 5, None, 103, 0)}
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stored_tables(spark, data_root, folder):
