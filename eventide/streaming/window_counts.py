@@ -27,7 +27,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import floor_div
 from ..operators.coverage import coverage_segments_multi, expand_ranges
 from ..operators.watermark import WatermarkIndex
 from ..operators.windows import DROPPED, LATE, ON_TIME, status, with_tumbling_window, with_window_ranges
