@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import work_path
 from ..sources import log_lines, sinks
 from ..sources.tables import PUBLISHED_COLUMNS, read_activity_lines, read_interactions, read_published_bursts, table_path
-from . import bursts, jobs, network, publish, quality
+from . import bursts, forecast, jobs, network, publish, quality
+
+# Midnight UTC of 14 March 2025, the day that forecasts of the next one are learned from.
+FORECAST_FROM = 1_741_910_400
 
 
 def _interactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,6 +278,11 @@ def burst_lift(spark: SparkSession, folder: str) -> DataFrame:
     return bursts.burst_lift(_interactions(spark, folder))
 
 
+def burst_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each minute's count per busy type next to the count expected from the minutes before."""
+    return forecast.burst_forecast(_interactions(spark, folder), FORECAST_FROM)
+
+
 def burst_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Minute bursts above 100 per type with the groups of connected users behind them."""
     return network.burst_conversations(_interactions(spark, folder))
@@ -285,6 +293,11 @@ def influence_rank(spark: SparkSession, folder: str) -> DataFrame:
     return network.influence_rank(_interactions(spark, folder))
 
 
+def user_cores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's neighbours and depth in groups whose members all have many."""
+    return network.user_cores(_interactions(spark, folder))
+
+
 def adoption_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Per minute and type: acting users, first-time users and all users so far."""
     return network.adoption_curve(_interactions(spark, folder))

@@ -1,4 +1,4 @@
-"""Reports on who interacts with whom: conversations, influence and adoption.
+"""Reports on who interacts with whom: conversations, influence, cores and adoption.
 
 Users appear as ``user_a`` (acting) and ``user_b`` (target, may be null); an
 id means the same user in both columns.
@@ -6,7 +6,7 @@ id means the same user in both columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import window_start
@@ -101,6 +101,46 @@ def influence_rank(interactions: DataFrame, damping: float = 0.85, tolerance: fl
     return scores.join(F.broadcast(whole)).select("user_id", (F.col("total") / F.col("whole")).alias("score"))
 
 
+def user_cores(interactions: DataFrame) -> DataFrame:
+    """How deep each user sits in the network: user_id, n_neighbours, core.
+
+    ``core`` is the largest k for which some set of users contains this one and
+    gives each member at least k neighbours inside the set.  Every user starts
+    with the number of neighbours; then k is lowered to the largest number for
+    which k neighbours still hold k or more, until nobody's falls.  After the
+    first round only users next to one that fell are looked at again.
+
+    A user's neighbours are counted by the number they hold, so a user linked
+    to a large share of all others is never one task's list.  The rounds follow
+    a chain of users from its ends inwards.
+    """
+    ends = F.least("user_a", "user_b").alias("a"), F.greatest("user_a", "user_b").alias("b")
+    pairs = interactions.where("user_a <> user_b").select(*ends).distinct()
+    ways = [F.struct(F.col(x).alias("user_id"), F.col(y).alias("other")) for x, y in ("ab", "ba")]
+    links = stored(pairs.select(F.inline(F.array(*ways))), "neighbours")
+    degrees = stored(links.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_neighbours")), "degrees")
+
+    cores, asked = degrees.withColumnRenamed("n_neighbours", "core"), links
+    downwards = Window.partitionBy("user_id").orderBy(F.desc("held"))
+    while True:
+        held = asked.join(cores.toDF("other", "held"), "other").groupBy("user_id", "held").agg(F.count(F.lit(1)).alias("n"))
+        enough = held.withColumn("n", F.sum("n").over(downwards)).groupBy("user_id").agg(F.max(F.least("held", "n")).alias("left"))
+        fell = stored(enough.join(cores, "user_id").where("left < core").drop("core"), "lowered-cores")
+        if fell.isEmpty():
+            break
+        cores = stored(cores.join(fell, "user_id", "left").select("user_id", F.coalesce("left", "core").alias("core")), "cores")
+        beside = links.join(fell.select(F.col("user_id").alias("other")), "other", "left_semi").select("user_id").distinct()
+        asked = links.join(beside, "user_id", "left_semi")
+
+    users = interactions.select(F.explode(F.array("user_a", "user_b")).alias("user_id"))
+    users = users.where(F.col("user_id").isNotNull()).distinct()
+    return users.join(degrees, "user_id", "left").join(cores, "user_id", "left").select(
+        "user_id",
+        F.coalesce("n_neighbours", F.lit(0)).cast("bigint").alias("n_neighbours"),
+        F.coalesce("core", F.lit(0)).cast("int").alias("core"),
+    )
+
+
 def spread_tree(interactions: DataFrame) -> DataFrame:
     """Who drew each acting user in: user_id, first_ts_s, parent_id, root_id, depth.
 

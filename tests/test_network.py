@@ -48,6 +48,27 @@ def ranked(rows):
     return dict(zip(users, np.linalg.solve(np.eye(n) - 0.85 * flow, np.full(n, 0.15 / n))))
 
 
+def peeled(rows):
+    """Core numbers by taking away, again and again, the user with the fewest neighbours left."""
+    near = {u: set() for r in rows for u in r[1:3] if u is not None}
+    for _, a, b, _, _ in rows:
+        if b is not None and a != b:
+            near[a].add(b)
+            near[b].add(a)
+    count, core, depth = {u: len(others) for u, others in near.items()}, {}, 0
+    while near:
+        user = min(near, key=lambda u: len(near[u]))
+        depth = max(depth, len(near[user]))
+        core[user] = (count[user], depth)
+        for other in near.pop(user):
+            near[other].discard(user)
+    return core
+
+
+def cores(df):
+    return {r.user_id: (r.n_neighbours, r.core) for r in df.collect()}
+
+
 def stored(folder):
     frame = pd.read_parquet(os.path.join(folder, "interactions.parquet"))
     frame = frame[["seq", "user_a", "user_b", "ts_s", "type"]].astype(object)
@@ -90,7 +111,7 @@ def test_influence_solves_the_equations(spark):
 
 def test_empty_table(spark):
     frame = spark.createDataFrame([], SCHEMA)
-    for report in (network.burst_conversations, network.influence_rank, network.adoption_curve, network.spread_tree, bursts.burst_lift):
+    for report in (network.burst_conversations, network.influence_rank, network.adoption_curve, network.spread_tree, network.user_cores, bursts.burst_lift):
         assert report(frame).collect() == []
 
 
@@ -118,6 +139,16 @@ def test_spread_follows_long_chains(spark):
     assert found == chain | {(100, 20, None, 100, 0), (101, 20, 100, 100, 1), (102, 5, None, 102, 0), (103, 5, None, 103, 0)}
 
 
+def test_cores_peel_the_network(spark):
+    # Five users who all know each other, a chain and a star around one of them, repeats in both directions.
+    pairs = [(a, b) for a in range(5) for b in range(a)] + [(0, 4), (4, 5), (5, 6), (6, 7), (7, 8)]
+    pairs += [(4, 100 + i) for i in range(30)] + [(50, 50), (51, None), (100, 101)]
+    rows = [(i, a, b, None, None) for i, (a, b) in enumerate(pairs)]
+    found = cores(network.user_cores(spark.createDataFrame(rows, SCHEMA)))
+    assert found == peeled(rows)
+    assert found[4] == (35, 4) and found[7] == (2, 1) and found[100] == (2, 2) and found[50] == found[51] == (0, 0)
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stored_tables(spark, data_root, folder):
@@ -128,3 +159,4 @@ def test_stored_tables(spark, data_root, folder):
     got = {r.user_id: r.score for r in catalog.influence_rank(spark, path).collect()}
     assert got.keys() == expected.keys()
     assert max(abs(got[u] / expected[u] - 1) for u in expected) < 1e-3
+    assert cores(catalog.user_cores(spark, path)) == peeled(rows)
