@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .training import Adagrad, WordBuckets, labelled_sample, sigmoid
+from .training import BATCH, Adagrad, WordBuckets, fit_in_parts, labelled_documents, sigmoid
 
 BUCKETS = 1 << 15
 FACTORS = 8
@@ -22,8 +22,8 @@ LEVELS = 24
 # Shares of the text that each kind of character takes, then the other statistics.
 KINDS = ("upper", "lower", "digit", "blank", "line end", "symbol", "other")
 STATISTICS = (*KINDS, "words", "word length", "distinct words", "recorded length")
-EPOCHS, BATCH = 6, 32
-SAMPLE_ROWS = 6_000
+# Epochs of the first part alone, then of all parts side by side.
+EPOCHS = (6, 2)
 WORDS_AT_ONCE = 200_000
 
 
@@ -74,9 +74,17 @@ class FactorisationMachine:
         self.factors = np.random.default_rng(seed).normal(0, 0.05, (features, FACTORS)).astype(np.float32)
         self.offset = np.zeros(1, np.float32)
 
-    def fit(self, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, seed: int = 5) -> None:
-        draw, steps = np.random.default_rng(seed), Adagrad(0.05)
-        for _ in range(EPOCHS):
+    def parameters(self) -> dict[str, np.ndarray]:
+        return {"factors": self.factors, "weights": self.weights, "offset": self.offset}
+
+    def learn(self, texts: list[str | None], recorded: list[float | None], labels: np.ndarray, steps: Adagrad, epochs: int) -> None:
+        """Gradient steps over some documents, in a new order each time."""
+        draw, buckets, rows = np.random.default_rng(5), WordBuckets(BUCKETS), []
+        for text, length in zip(texts, recorded):
+            words, weight, others = features(text, length, buckets)
+            values = np.concatenate([np.full(len(words), weight), np.ones(len(others))]).astype(np.float32)
+            rows.append((np.concatenate([words, others]), values))
+        for _ in range(epochs):
             order = draw.permutation(len(rows))
             for at in range(0, len(order), BATCH):
                 batch = order[at : at + BATCH]
@@ -93,11 +101,11 @@ class FactorisationMachine:
         error = (sigmoid(linear + pairs + self.offset) - labels) / len(labels)
         each = np.repeat(error, lengths) * values
         size = len(self.weights)
-        steps.step("weights", self.weights, np.bincount(features, each, size).astype(np.float32))
+        steps.step("weights", np.bincount(features, each, size).astype(np.float32))
         change = each[:, None] * (np.repeat(sums, lengths, axis=0) - spread)
         change = np.stack([np.bincount(features, c, size) for c in change.T], axis=1).astype(np.float32)
-        steps.step("factors", self.factors, change)
-        steps.step("offset", self.offset, error.sum(keepdims=True))
+        steps.step("factors", change)
+        steps.step("offset", error.sum(keepdims=True))
 
     def score(self, words: np.ndarray, weight: float, others: np.ndarray) -> float:
         """Score of a text whose words all have one weight and whose other features weigh 1."""
@@ -122,18 +130,12 @@ def features(text: str | None, recorded: float | None, buckets: WordBuckets) ->
     return words, 1 / max(1, len(words)) ** 0.5, structure(text, words, recorded)
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None, rows: int = SAMPLE_ROWS) -> FactorisationMachine:
-    """Fit on ``labels.quality`` of up to ``rows`` documents that ``usable`` (a test of doc_id) admits."""
+def train_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> FactorisationMachine:
+    """Fit on ``labels.quality`` of all documents that ``usable`` (a test of doc_id) admits."""
     usable = F.lit(True) if usable is None else usable
-    sample = labelled_sample(docs.select("doc_id", "text", "n_chars"), labels, "quality", usable, rows)
-    machine, buckets = FactorisationMachine(BUCKETS + len(STATISTICS) * LEVELS), WordBuckets(BUCKETS)
-    examples = []
-    for text, recorded in zip(sample["text"].to_pylist(), sample["n_chars"].to_pylist()):
-        words, weight, others = features(text, recorded, buckets)
-        values = np.concatenate([np.full(len(words), weight), np.ones(len(others))]).astype(np.float32)
-        examples.append((np.concatenate([words, others]), values))
-    if examples:
-        machine.fit(examples, sample["label"].to_numpy())
+    known = labelled_documents(docs.select("doc_id", "text", F.col("n_chars").cast("double")), labels, "quality", usable)
+    machine = FactorisationMachine(BUCKETS + len(STATISTICS) * LEVELS)
+    fit_in_parts(machine, known, ["text", "n_chars"], EPOCHS)
     return machine
 
 

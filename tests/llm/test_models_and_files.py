@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from eventide.llm import packing, quality, queries, token_files, top_k, toxicity
+from eventide.llm import packing, quality, queries, token_files, top_k, toxicity, training
 from eventide.llm.frames import FrameReader, FrameWriter
 
 
@@ -64,6 +64,37 @@ def test_quality_on_held_out_documents(spark, labelled):
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
 
 
+class Attendance:
+    """Notes in its only parameter which documents it was given."""
+
+    def __init__(self, size):
+        self.seen = np.zeros(size, np.float32)
+
+    def parameters(self):
+        return {"seen": self.seen}
+
+    def learn(self, ids, labels, steps, epochs):
+        steps.values["seen"][list(ids)] = 1
+
+
+def test_every_labelled_document_is_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(training, "PART_ROWS", 3000)
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    known = training.labelled_documents(docs, labels, "toxic", F.col("doc_id") < 8000)
+    assert known.count() == 8000 and known.select("part").distinct().count() == 3
+    model = Attendance(9000)
+    training.fit_in_parts(model, known, ["doc_id"], (1, 1))
+    assert (model.seen[:8000] > 0).all() and not model.seen[8000:].any()
+
+
+def test_thresholds_separate_the_scores_of_each_language(spark):
+    rows = [("en", int(i >= 20), i / 40) for i in range(40)] + [("de", int(i >= 30), i / 40) for i in range(40)] + [("fr", 1, 0.1)]
+    found = toxicity.language_thresholds(spark.createDataFrame(rows, "lang string, label int, score double"))
+    assert set(found) == {None, "en", "de"}
+    assert found["en"] == pytest.approx(19.5 / 40) and found["de"] == pytest.approx(29.5 / 40)
+
+
 def test_linear_time_pairs_equal_all_pairs():
     machine = quality.FactorisationMachine(quality.BUCKETS + 100)
     words, others = np.array([3, 7, 7, 20]), np.array([quality.BUCKETS, quality.BUCKETS + 5])
