@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ..operators.windows import with_tumbling_window
@@ -12,15 +12,25 @@ from .bursts import SIZE, THRESHOLD, lateness_profile
 CONTENT = ("user_a", "user_b", "ts_s", "type")
 
 
+def _by_content(interactions: DataFrame) -> GroupedData:
+    """Copies of an interaction together; nulls compare equal.
+
+    Rows are dealt out by content before they are grouped.  Nearly all contents
+    are distinct, so grouping within each input file first would hold a whole
+    file's rows in memory and save nothing.
+    """
+    return interactions.repartition(*CONTENT).groupBy(*CONTENT)
+
+
 def duplicate_interactions(interactions: DataFrame) -> DataFrame:
     """Interactions stored more than once: same users, time and type under
     different arrival numbers (collectors re-send rows).
 
     One row per repeated content with the number of copies and the first and
-    last arrival.  Nulls compare equal.  The grouping is a partial aggregate,
-    so a hot account costs no more than any other.
+    last arrival.  Nulls compare equal.  A hot account's rows differ in time or
+    target, so they spread over all tasks.
     """
-    grouped = interactions.groupBy(*CONTENT).agg(
+    grouped = _by_content(interactions).agg(
         F.count(F.lit(1)).alias("n_rows"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
     return grouped.where(F.col("n_rows") > 1)
@@ -35,12 +45,11 @@ def deduplicated_tumbling_bursts(interactions: DataFrame, size: int = SIZE, thre
     ``burst_after_dedup`` tells whether the window is still a burst without
     them.  Nulls compare equal, as in :func:`duplicate_interactions`.
 
-    Two partial aggregates: the first collapses copies per content (the time fixes the window),
-    the second counts rows and distinct contents per (window, type).  Both
-    combine map-side, so a hot type or a hot minute is reduced before it
-    moves.
+    The first grouping collapses copies per content (the time fixes the window),
+    the second counts rows and distinct contents per (window, type).  The second
+    combines map-side, so a hot type or a hot minute is reduced before it moves.
     """
-    copies = timed_events(interactions.select(*CONTENT)).groupBy(*CONTENT).agg(F.count(F.lit(1)).alias("n"))
+    copies = _by_content(timed_events(interactions.select(*CONTENT))).agg(F.count(F.lit(1)).alias("n"))
     per_window = with_tumbling_window(copies, size).groupBy("window_start", "window_end", "type").agg(
         F.sum("n").alias("cnt"), F.count(F.lit(1)).alias("distinct_cnt")
     )

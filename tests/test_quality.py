@@ -104,3 +104,10 @@ def test_watermark_jumps_count_events_left_behind(spark):
             expected.append((seq, ts, "RT", wm, ts - wm, len(later), max(later) if later else None))
     assert got == sorted(expected)
     assert got == [(3, 155, "RT", 105, 50, 2, 35), (8, 260, "RT", 160, 100, 1, 60)]
+
+
+def test_copies_are_dealt_out_before_they_are_grouped(spark):
+    """Grouping first would hold every row of a large input file in one task's memory."""
+    rows = spark.createDataFrame([(1, 1, 2, 60, "RT"), (2, 1, 2, 60, "RT")], "seq long, user_a int, user_b int, ts_s long, type string")
+    plan = quality.duplicate_interactions(rows)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
