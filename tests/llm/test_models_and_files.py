@@ -88,6 +88,15 @@ def test_every_labelled_document_is_learned_from(spark, monkeypatch):
     assert (model.seen[:8000] > 0).all() and not model.seen[8000:].any()
 
 
+def test_dropping_toxic_documents_uses_all_labels(spark, monkeypatch):
+    used = []
+    monkeypatch.setattr(toxicity, "fit_in_parts", lambda model, examples, *_: used.append(examples.count()))
+    monkeypatch.setattr(toxicity, "language_thresholds", lambda scored: used.append(scored.count()) or {None: 0.5})
+    docs = spark.range(7000).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"), F.lit("en").alias("lang"))
+    toxicity.drop_toxic(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
+    assert len(used) == 2 and all(used) and sum(used) == 7000
+
+
 def test_thresholds_separate_the_scores_of_each_language(spark):
     rows = [("en", int(i >= 20), i / 40) for i in range(40)] + [("de", int(i >= 30), i / 40) for i in range(40)] + [("fr", 1, 0.1)]
     found = toxicity.language_thresholds(spark.createDataFrame(rows, "lang string, label int, score double"))
