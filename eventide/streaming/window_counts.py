@@ -28,8 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.coverage import coverage_segments_multi, expand_ranges
-from ..operators.watermark import WatermarkIndex
-from ..operators.windows import DROPPED, LATE, ON_TIME, status, with_tumbling_window, with_window_ranges
+from ..operators.watermark import WatermarkIndex, arrived_before, attach_window_thresholds
+from ..operators.windows import DROPPED, LATE, ON_TIME, with_window_ranges
 from ..sources import log_lines
 from ..sources.sinks import merge_results, report_lines
 from .batches import write_batch
@@ -95,26 +95,27 @@ class WindowCountStream:
     # one micro-batch -----------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         state = self.state.before(batch_id)
-        clock = state.agg(F.max("clock")).first()[0]
+        clock, last = state.agg(F.max("clock"), F.max("window_start")).first()
         opened = state.where("clock is null").drop("clock")
+        paused, arrived = batch.agg(F.max("pause"), F.count_if(F.col("pause").isNull())).first()
         emitted = []
-        if batch.agg(F.max("pause")).first()[0]:
+        if paused:
             # The pause came after all earlier batches and before this one's events.
             emitted.append(self._pending(opened).withColumn("closed_by_pause", F.lit(True)))
             if clock is not None:
-                last = opened.agg(F.max("window_start")).first()[0]
                 passed = clock if last is None else last + self.size + self.delay + self.lateness
                 clock = min(max(clock, passed), LATEST)
             opened = opened.limit(0)
+            if not arrived:
+                self._save(emitted, batch_id)
+                self._keep(opened, clock, batch_id)
+                return
 
         events = self._events(batch.where("pause is null"), batch_id).persist()
         latest = events.agg(F.max("ts_s")).first()[0]
         added = None
         if latest is not None:
-            marked = WatermarkIndex(events).attach(events)
-            wm = F.greatest("wm", F.lit(clock).cast("bigint"))
-            marked = marked.withColumn("wm", F.try_subtract(wm, F.lit(self.delay)))
-            added = self._sliding(marked) if self.slide != self.size else self._tumbling(marked, batch_id)
+            added = self._sliding(events, clock) if self.slide != self.size else self._tumbling(events, clock, batch_id)
             clock = latest if clock is None else max(clock, latest)
         merged = self._merge(opened, added).persist()
 
@@ -136,12 +137,15 @@ class WindowCountStream:
             merge_results(self._ends(changed).select("window_start", "window_end", *self.keys, "cnt"), self._path("live"), self.keys)
 
         left = merged.where(~expired).withColumn("emitted", F.col("emitted") | due)
-        left = left.select("window_start", *self.keys, "on_cnt", "late_cnt", "emitted")
-        time = self.spark.createDataFrame([(clock,)], "clock BIGINT").where("clock is not null")
-        self.state.keep(left.unionByName(time, allowMissingColumns=True), batch_id)
+        self._keep(left.select("window_start", *self.keys, "on_cnt", "late_cnt", "emitted"), clock, batch_id)
         merged.unpersist()
         events.unpersist()
 
+    def _keep(self, opened: DataFrame, clock: int | None, batch_id: int) -> None:
+        """Leave the open windows and the largest time seen to the next batch."""
+        time = self.spark.range(1).select(F.lit(clock).cast("bigint").alias("clock")).where("clock is not null")
+        self.state.keep(opened.unionByName(time, allowMissingColumns=True), batch_id)
+
     def _events(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's timed events; invalid lines are set aside."""
         if self.lines:
@@ -150,8 +154,20 @@ class WindowCountStream:
             batch = log_lines.as_interactions(log_lines.typed_lines(parsed))
         return batch.where("ts_s is not null").select("seq", "ts_s", *self.keys)
 
-    def _tumbling(self, marked: DataFrame, batch_id: int) -> DataFrame:
-        judged = with_tumbling_window(marked, self.size).withColumn("status", status("wm", "window_end", self.lateness))
+    def _tumbling(self, events: DataFrame, clock: int | None, batch_id: int) -> DataFrame:
+        """New counts per window, judged by the first arrival that passes each window.
+
+        No event needs its own watermark for that; ``clock`` is the largest time
+        of earlier batches.
+        """
+        firsts = {"t_on": self.delay, "t_acc": self.delay + self.lateness}
+        judged = attach_window_thresholds(events, self.size, firsts)
+
+        def before(threshold: str, lateness: int) -> Column:
+            return ~self._passed(clock, lateness) & (F.col("seq").isNull() | arrived_before(threshold))
+
+        fate = F.when(before("t_on", 0), ON_TIME).when(before("t_acc", self.lateness), LATE).otherwise(DROPPED)
+        judged = judged.withColumn("status", fate)
         if self.audit:
             judged = judged.select("seq", "ts_s", *self.keys, "window_start", "status")
             write_batch(judged, self._path("events"), batch_id)
@@ -160,7 +176,10 @@ class WindowCountStream:
         counted = judged.where(F.col("status") != DROPPED).groupBy("window_start", *self.keys)
         return counted.agg(F.count_if(F.col("status") == ON_TIME).alias("new_on"), F.count_if(F.col("status") == LATE).alias("new_late"))
 
-    def _sliding(self, marked: DataFrame) -> DataFrame:
+    def _sliding(self, events: DataFrame, clock: int | None) -> DataFrame:
+        marked = WatermarkIndex(events).attach(events)
+        wm = F.greatest("wm", F.lit(clock).cast("bigint"))
+        marked = marked.withColumn("wm", F.try_subtract(wm, F.lit(self.delay)))
         ranged = with_window_ranges(marked, self.size, self.slide, self.lateness)
         last_late = F.least(F.col("k_last"), F.col("k_on") - 1)
         kinds = [("new_on", "k_on", "k_last"), ("new_late", "k_acc", last_late)]

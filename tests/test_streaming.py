@@ -6,7 +6,7 @@ import pytest
 
 from eventide.plans import bursts
 from eventide.sources.text_log import scan_text_log
-from eventide.streaming import batches
+from eventide.streaming import batches, window_counts
 from eventide.streaming.window_counts import WindowCountStream
 
 from .helpers import SCHEMA, events, model_log
@@ -94,6 +94,15 @@ def test_quiet_logs_publish_open_windows_and_go_on(spark, tmp_path):
     assert _tuples(job.emissions(), *cols) == [*before, (120, "RT", 1, True)]
 
 
+def test_clock_windows_need_no_watermark_per_event(spark, tmp_path, monkeypatch):
+    """Each event's own watermark takes dozens of Spark jobs, which a log with many pauses repeats every time."""
+    monkeypatch.setattr(window_counts, "WatermarkIndex", None)
+    _write_files(spark, str(tmp_path / "src"), [(1, 10, "RT"), (2, 70, "RT"), (3, 15, "RT"), (4, 95, "RT"), (5, 20, "RT")], 5)
+    job = _job(spark, tmp_path, lateness=30)
+    job.pause()
+    assert _tuples(job.emissions(), "window_start", "cnt", "firing") == [(0, 1, "on_time"), (0, 2, "late"), (60, 2, "on_time")]
+
+
 def test_audit_accounts_for_every_line(spark, tmp_path):
     # Log lines made up for the test.
     values = ["1 2 10 RT", "bad", "1 2 61 RT", "1 2 5 MT", "1 2 62 ", "1 2 63  x", "1 2 130 RT", "1 2 119 RT"]
