@@ -17,6 +17,8 @@ from ..session import stored
 
 # Block totals (rows) sent to every task; more of them are joined by shuffle.
 BROADCAST_TOTALS = 1_000_000
+# Rows in one block of a running aggregate by key.
+BLOCK_ROWS = 250_000
 
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
@@ -122,16 +124,21 @@ def running_by_key(
 
     ``values`` maps each new column to (max, min or sum; value column).  Rows
     are dealt out by range of ``order_col``, which may be a struct: blocks hold
-    about equally many rows however unevenly the order is filled, and a key
-    with most of the rows spreads over all of them.  ``exclusive`` leaves out
+    about ``BLOCK_ROWS`` rows however unevenly the order is filled, and a key
+    with most of the rows spreads over all of them.  Larger tables have more
+    blocks, so a task's memory does not grow with them; values should be numbers,
+    because Spark sorts all rows to aggregate others.  ``exclusive`` leaves out
     the row itself; a row with nothing before it then gets null (0 for ``sum``).
     Keys may be null; rows that tie in ``order_col`` come in any order.
     """
     keys = list(keys)
-    dealt = stored(df.repartitionByRange(order_col).withColumn("_blk", F.spark_partition_id()), "blocks")
+    blocks = -(-df.count() // BLOCK_ROWS) or 1
+    dealt = stored(df.repartitionByRange(blocks, order_col).withColumn("_blk", F.spark_partition_id()), "blocks")
     inner = Window.partitionBy(*keys, "_blk").orderBy(order_col)
     inner = inner.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
-    local = dealt.select("*", *[_AGGS[how](value).over(inner).alias(f"_in_{out}") for out, (how, value) in values.items()])
+    # As many partitions as blocks, which Spark would otherwise join to fewer, larger ones.
+    spread = dealt.repartition(blocks, *keys, "_blk")
+    local = spread.select("*", *[_AGGS[how](value).over(inner).alias(f"_in_{out}") for out, (how, value) in values.items()])
     totals = dealt.groupBy(*keys, "_blk").agg(*[_AGGS[how](value).alias(out) for out, (how, value) in values.items()])
     before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carries = stored(

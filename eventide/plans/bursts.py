@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import event_ms, event_time, floor_div, window_start
 from ..operators.coverage import coverage_segments, coverage_segments_multi, expand_ranges, expand_segments
-from ..operators.scan import keyed_running_sums, running_by_key
+from ..operators.scan import BROADCAST_TOTALS, keyed_running_sums, running_by_key
 from ..session import ensure_checkpoint_dir
 from ..operators.watermark import (
     BROADCAST_WINDOW_ROWS,
@@ -463,9 +463,13 @@ def parallel_bursts(
 
 def running_reduce(events: DataFrame) -> DataFrame:
     """After every event: the time of its type's first arrival and the type's total weight so far."""
-    view = input_view(events).select("seq", "type", "weight", F.struct("seq", "ts_s").alias("arrival"))
-    totals = running_by_key(view, ["type"], "seq", {"first": ("min", "arrival"), "weight_sum": ("sum", "weight")})
-    return totals.select("seq", "type", F.col("first.ts_s").alias("first_ts_s"), "weight_sum")
+    view = input_view(events)
+    firsts = saved(view.groupBy(F.col("type").alias("_type")).agg(F.min_by("ts_s", "seq").alias("first_ts_s")))
+    if firsts.count() <= BROADCAST_TOTALS:
+        firsts = F.broadcast(firsts)
+    totals = running_by_key(view.select("seq", "type", "weight"), ["type"], "seq", {"weight_sum": ("sum", "weight")})
+    joined = totals.join(firsts, F.col("type").eqNullSafe(F.col("_type")))
+    return joined.select("seq", "type", "first_ts_s", "weight_sum")
 
 
 def first_alerts(events: DataFrame, size: int = SIZE, lateness: int = 30, threshold: int = THRESHOLD) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from eventide.operators import scan
 from eventide.operators.scan import keyed_running_sums, running_aggregate, running_by_key
 
 
@@ -55,3 +56,16 @@ def test_running_by_key_spreads_a_hot_key(spark, exclusive):
         known = before if exclusive else seen[key]
         expected[f, n] = key, max(known, default=None), sum(known)
     assert {tuple(r.place): (r.k, r.top, r.total) for r in found} == expected
+
+
+def test_larger_tables_are_cut_into_more_blocks(spark, monkeypatch):
+    """Otherwise the memory of one task grows with the table."""
+    saved = {}
+    store = scan.stored
+    monkeypatch.setattr(scan, "stored", lambda df, name: saved.setdefault(name, store(df, name)))
+    monkeypatch.setattr(scan, "BLOCK_ROWS", 50, raising=False)
+    df = spark.range(2000).selectExpr("'hot' AS k", "id AS place", "1L AS v")
+    found = running_by_key(df, ["k"], "place", {"total": ("sum", "v")})
+    assert found.where("total = place + 1").count() == 2000
+    sizes = [r["count"] for r in saved["blocks"].groupBy("_blk").count().collect()]
+    assert len(sizes) > 30 and max(sizes) < 150
