@@ -10,14 +10,17 @@ the two.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .training import BATCH, WORDS, Adagrad, WordBuckets, bucket, fit_in_parts, labelled_documents, sigmoid
+from .training import BATCH, Adagrad, fit_in_parts, labelled_documents, sigmoid
 
 BUCKETS = 1 << 16
 # Beginnings of a word, in letters, that have embeddings of their own.
@@ -30,40 +33,68 @@ THRESHOLD_FOLDS = 5
 # A language needs this many labelled documents of each kind for its own threshold.
 LEAST_PER_KIND = 10
 WORDS_AT_ONCE = 50_000
-# Distinct words whose filter responses a worker keeps.
-REMEMBERED_WORDS = 200_000
+# Bytes of text whose words are hashed together.
+BYTES_AT_ONCE = 1 << 18
 REACH = max(WIDTHS) - 1
+BLANK = ord(" ")
+# Blanks for the ASCII characters that are not part of a word.
+WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() or chr(b) == "_" else BLANK for b in range(256))
+# The most bytes that the longest beginning and the letter after it take.
+FIRST_BYTES = 4 * (max(BEGINNINGS) + 1)
 
 
-BEGINNING_BUCKETS = WordBuckets(BUCKETS)
+def plain_words(text: str | None) -> bytes:
+    """A text's lower-cased words (``\\w+``) in UTF-8, with blanks between them."""
+    text = (text or "").lower()
+    if not text.isascii():
+        for char in set(text):
+            if char > "\x7f" and not char.isalnum():
+                text = text.replace(char, " ")
+    return text.encode().translate(WORD_BYTES)
 
 
-def part_buckets(word: str) -> list[int]:
-    """Buckets of a word and of its beginnings."""
-    starts = [BEGINNING_BUCKETS[word[:n] + "-"] if len(word) > n else BUCKETS for n in BEGINNINGS]
-    return [bucket(word, BUCKETS), *starts]
+def _crc_table() -> np.ndarray:
+    table = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        table = (table >> 1) ^ (table & 1) * np.uint32(0xEDB88320)
+    return table
 
 
-class Parts:
-    """Numbers distinct words as they come and hashes each one's parts to buckets."""
+CRC_TABLE = _crc_table()
+# Column of ``word_parts`` for the beginning with so many letters; 0 for none.
+BEGINNING_COLUMNS = np.array([BEGINNINGS.index(n) + 1 if n in BEGINNINGS else 0 for n in range(FIRST_BYTES + 1)])
 
-    def __init__(self) -> None:
-        # Row 0 stands for "no word".
-        self.known: dict[str, int] = {"": 0}
-        self.buckets: list[list[int]] = [[BUCKETS] * (1 + len(BEGINNINGS))]
 
-    def rows(self, words: list[str]) -> np.ndarray:
-        """Row of each word in ``buckets``."""
-        for word in set(words).difference(self.known):
-            self.known[word] = len(self.buckets)
-            self.buckets.append(part_buckets(word))
-        return np.fromiter(map(self.known.__getitem__, words), np.int32, len(words))
+def _next_crc(crc: np.ndarray, byte: np.ndarray | int) -> np.ndarray:
+    return CRC_TABLE[(crc ^ byte) & 255] ^ (crc >> 8)
 
 
-def padded_words(text: str | None) -> list[str]:
-    """Lower-cased words and enough blanks after them for the widest filter to start at each."""
-    words = WORDS.findall((text or "").lower()) or [""]
-    return words + [""] * REACH
+def word_parts(words: bytes) -> np.ndarray:
+    """A row for each of the words between blanks: buckets of the word and of its beginnings.
+
+    A bucket is a CRC-32 modulo ``BUCKETS``; a hyphen ends a beginning.  All
+    words take their next byte together, so a word costs no Python call.
+    """
+    text = np.frombuffer(b" %b " % words, np.uint8)
+    inside = text != BLANK
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    at, ends = edges[::2], edges[1::2]
+    found = np.full((len(at), 1 + len(BEGINNINGS)), BUCKETS, np.int32)
+    row, byte = np.arange(len(at)), text[at]
+    crc, letters = np.full(len(at), 0xFFFFFFFF, np.uint32), np.zeros(len(at), np.uint8)
+    for _ in range(FIRST_BYTES):
+        starts_letter = byte & 0xC0 != 0x80
+        column = BEGINNING_COLUMNS[letters] * starts_letter
+        begun = np.flatnonzero(column)
+        found[row[begun], column[begun]] = ~_next_crc(crc[begun], ord("-")) % BUCKETS
+        crc, letters, at = _next_crc(crc, byte), letters + starts_letter, at + 1
+        byte = text[at]
+        over = byte == BLANK
+        found[row[over], 0] = ~crc[over] % BUCKETS
+        row, at, byte, crc, letters = (x[~over] for x in (row, at, byte, crc, letters))
+    for i, start, end in zip(row, edges[::2][row], ends[row]):
+        found[i, 0] = zlib.crc32(text[start:end]) % BUCKETS
+    return found
 
 
 class ConvolutionalClassifier:
@@ -82,11 +113,21 @@ class ConvolutionalClassifier:
         filters = {f"filters{w}": self.filters[w] for w in WIDTHS} | {f"bias{w}": self.bias[w] for w in WIDTHS}
         return {"embedding": self.embedding, **filters, "output": self.output, "offset": self.offset}
 
+    def embedded(self, parts: np.ndarray) -> np.ndarray:
+        """Embedding of every word whose parts are a row of ``parts``."""
+        return sum(self.embedding.take(column, axis=0) for column in parts.T)
+
     def learn(self, texts: list[str | None], labels: np.ndarray, steps: Adagrad, epochs: int) -> None:
         """Gradient steps over some documents, in a new order each time."""
-        draw, parts = np.random.default_rng(5), Parts()
-        rows = [parts.rows(padded_words(text)) for text in texts]
-        buckets, labels = np.array(parts.buckets), labels.astype(np.float32)
+        draw, labels = np.random.default_rng(5), labels.astype(np.float32)
+        # Numbers distinct words as they come; 0 stands for "no word".
+        numbers = defaultdict(count(1).__next__, {"": 0})
+        rows = []
+        for text in texts:
+            # Enough blanks for the widest filter to start at each word.
+            words = (plain_words(text).decode().split() or [""]) + [""] * REACH
+            rows.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+        buckets = np.concatenate([np.full((1, 1 + len(BEGINNINGS)), BUCKETS), word_parts(" ".join(numbers).encode())])
         for _ in range(epochs):
             order = draw.permutation(len(rows))
             for at in range(0, len(order), BATCH):
@@ -97,8 +138,8 @@ class ConvolutionalClassifier:
         words = np.concatenate(texts)
         starts = np.cumsum([0, *map(len, texts)])
         used, words = np.unique(words, return_inverse=True)
-        parts = parts[used]
-        seen = self.embedding[parts].sum(axis=1)[words]
+        parts = parts.take(used, axis=0)
+        seen = self.embedded(parts).take(words, axis=0)
         places, pooled = {}, []
         for width in WIDTHS:
             last = len(words) - width + 1
@@ -121,58 +162,63 @@ class ConvolutionalClassifier:
                 pushes.append((own[:, :, None] * self.filters[width][j].T).reshape(-1, DIMENSIONS))
             steps.step(f"filters{width}", change)
             steps.step(f"bias{width}", own.sum(axis=0))
-        self._embed(parts[np.concatenate(pushed)], np.concatenate(pushes), steps)
+        self._embed(parts.take(np.concatenate(pushed), axis=0), np.concatenate(pushes), steps)
         steps.step("output", error @ active)
         steps.step("offset", error.sum(keepdims=True))
 
     def _embed(self, parts: np.ndarray, pushes: np.ndarray, steps: Adagrad) -> None:
         """Move the embeddings of all parts of each pushed word, and no others."""
-        order = np.argsort(parts, axis=None, kind="stable")
-        buckets = parts.ravel()[order]
+        real = np.flatnonzero(parts != BUCKETS)
+        buckets = parts.ravel()[real]
+        # Sorting 16-bit numbers takes a fraction of the time.
+        order = np.argsort(buckets.astype(np.uint16), kind="stable")
+        buckets = buckets[order]
         starts = np.flatnonzero(np.diff(buckets, prepend=-1))
-        change = np.add.reduceat(pushes[order // parts.shape[1]], starts)
-        touched = buckets[starts]
-        change[touched == BUCKETS] = 0
-        steps.step_rows("embedding", touched, change)
+        change = np.add.reduceat(pushes.take(real[order] // parts.shape[1], axis=0), starts)
+        steps.step_rows("embedding", buckets[starts], change)
 
 
 class Scorer:
-    """Scores texts, keeping what each distinct word adds to each filter."""
+    """Scores texts by a fitted classifier."""
 
     def __init__(self, model: ConvolutionalClassifier):
         self.model = model
-        # One column per filter and place of a word under it.
-        self.filters = np.concatenate([part for width in WIDTHS for part in model.filters[width]], axis=1)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.parts = Parts()
-        self.responses = np.zeros((REMEMBERED_WORDS, self.filters.shape[1]), np.float32)
-
-    def _rows(self, words: list[str]) -> np.ndarray:
-        if len(self.parts.known) + len(words) > REMEMBERED_WORDS:
-            self._forget()
-        before = len(self.parts.buckets)
-        rows = self.parts.rows(words)
-        if new := self.parts.buckets[before:]:
-            embedded = self.model.embedding[np.array(new)].sum(axis=1)
-            self.responses[before : before + len(new)] = embedded @ self.filters
-        return rows
-
-    def score(self, text: str | None) -> float:
-        """Score of a whole text, taken in pieces that overlap by a filter's width."""
-        words = padded_words(text)
-        pooled = np.full((len(WIDTHS), FILTERS), -np.inf, np.float32)
-        for at in range(0, len(words) - REACH, WORDS_AT_ONCE):
-            seen = self.responses[self._rows(words[at : at + WORDS_AT_ONCE + REACH])]
-            last, column = len(seen) - REACH, 0
-            for i, width in enumerate(WIDTHS):
-                response = 0
-                for j in range(width):
-                    response = response + seen[j : last + j, column : column + FILTERS]
-                    column += FILTERS
-                np.maximum(pooled[i], response.max(axis=0) + self.model.bias[width], out=pooled[i])
-        return float(sigmoid(np.maximum(pooled.ravel(), 0) @ self.model.output + self.model.offset)[0])
+        # What a word adds to every filter that it stands first under, then second, then third.
+        self.filters = np.concatenate([model.filters[w][j] for j in range(max(WIDTHS)) for w in WIDTHS if w > j], axis=1)
+        self.bias = np.concatenate([model.bias[width] for width in WIDTHS])
+
+    def scores(self, texts: Sequence[str | None]) -> list[float]:
+        """Score of every whole text."""
+        found, waiting, size = [], [], 0
+        for text in texts:
+            waiting.append(plain_words(text))
+            size += len(waiting[-1])
+            if size >= BYTES_AT_ONCE:
+                found += self._together(waiting)
+                waiting, size = [], 0
+        return found + self._together(waiting)
+
+    def _together(self, texts: list[bytes]) -> list[float]:
+        """Scores of texts from :func:`plain_words`, hashed in one go."""
+        ends = np.cumsum([len(words.split()) for words in texts], dtype=np.int64)
+        parts = word_parts(b" ".join(texts))
+        return [self._score(own) for own in np.split(parts, ends[:-1])] if texts else []
+
+    def _score(self, parts: np.ndarray) -> float:
+        """Score of a text's words, taken in pieces that overlap by a filter's width."""
+        pooled = np.full(len(self.bias), -np.inf if len(parts) else 0, np.float32)
+        for at in range(0, len(parts), WORDS_AT_ONCE):
+            piece = parts[at : at + WORDS_AT_ONCE + REACH]
+            seen = self.model.embedded(piece) @ self.filters
+            column = len(self.bias)
+            response = seen[:WORDS_AT_ONCE, :column]
+            for j in range(1, max(WIDTHS)):
+                wider = FILTERS * sum(width > j for width in WIDTHS)
+                after = seen[j : WORDS_AT_ONCE + j, column : column + wider]
+                response[: len(after), -wider:] += after
+                column += wider
+            np.maximum(pooled, response.max(axis=0), out=pooled)
+        return float(sigmoid(np.maximum(pooled + self.bias, 0) @ self.model.output + self.model.offset)[0])
 
 
 def language_thresholds(scored: DataFrame) -> dict[str | None, float]:
@@ -215,7 +261,7 @@ class ToxicityModel:
         def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             scorer = Scorer(shared.value)
             for texts in batches:
-                yield pd.Series([scorer.score(t) for t in texts], dtype="float64")
+                yield pd.Series(scorer.scores(texts), dtype="float64")
 
         return scores.asNondeterministic()(text)  # so that Spark evaluates it once
 

@@ -104,6 +104,38 @@ def test_thresholds_separate_the_scores_of_each_language(spark):
     assert found["en"] == pytest.approx(19.5 / 40) and found["de"] == pytest.approx(29.5 / 40)
 
 
+def test_scores_do_not_depend_on_the_texts_before(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(9000)) for i in range(30)]
+    model = toxicity.ToxicityModel(toxicity.ConvolutionalClassifier(), {None: 0.5})
+    found = []
+    for rows in (list(enumerate(texts)), list(enumerate(texts))[::-1]):
+        docs = spark.createDataFrame(rows, "doc_id int, text string").coalesce(1)
+        found.append(dict(docs.select("doc_id", model.score(spark, "text")).collect()))
+    assert found[0] == pytest.approx(found[1], abs=1e-5)
+
+
+def test_words_and_their_beginnings_are_hashed_as_one_by_one():
+    texts = ["Don't STOP_it, na\u00efve \u0130x \u4e2d\u6587\u5b57\u4e2d\u6587\u5b57\u4e2d\u6587\u3002\u5b57", "a\u00a0b\x1cc \U00020000" * 3, "ab" * 40 + " \u00e9" * 50, "", None]
+    for text in texts:
+        words = training.WORDS.findall((text or "").lower())
+        plain = toxicity.plain_words(text)
+        assert plain.decode().split() == words
+        expected = [
+            [training.bucket(w, toxicity.BUCKETS)]
+            + [training.bucket(w[:n] + "-", toxicity.BUCKETS) if len(w) > n else toxicity.BUCKETS for n in toxicity.BEGINNINGS]
+            for w in words
+        ]
+        assert toxicity.word_parts(plain).tolist() == expected
+
+
+def test_learning_from_texts_without_words():
+    model = toxicity.ConvolutionalClassifier()
+    before = model.embedding.copy()
+    model.learn(["", None, "..."], np.array([0, 1, 0]), training.Adagrad(0.05, model.parameters()), 2)
+    assert (model.embedding == before).all() and all(0 < s < 1 for s in toxicity.Scorer(model).scores(["", "a word", None]))
+    assert toxicity.Scorer(model).scores([]) == []
+
+
 def test_linear_time_pairs_equal_all_pairs():
     machine = quality.FactorisationMachine(quality.BUCKETS + 100)
     words, others = np.array([3, 7, 7, 20]), np.array([quality.BUCKETS, quality.BUCKETS + 5])
