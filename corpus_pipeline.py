@@ -3,7 +3,8 @@
 Each stage takes (spark, docs, folder), where ``docs`` is what the stage before
 kept and ``folder`` holds the tables as ``<name>.parquet``.  Save a stage's
 result before calling the next one in the same thread: it deletes the
-intermediate data of the stage before.
+intermediate data of the stage before.  Stages set how many rows the session
+sends to Python at once.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from eventide.llm.toxicity import drop_toxic
 from eventide.session import ready, work_path
 from eventide.sources.tables import read_table, table_path
 
+# Whole texts that a task sends to Python at once.  Spark's default of 10,000
+# takes every task hundreds of megabytes outside the heap.
+TEXTS_AT_ONCE = 1_000
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 # Intermediate folders of the calls in this thread, by stage.
 _made = threading.local()
@@ -36,6 +41,7 @@ def stage(function: Stage) -> Stage:
         before = order[: order.index(run_stage)]
         if before:
             remove_scratch(vars(_made).get(before[-1].__name__, []))
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
         with noting_scratch(vars(_made).setdefault(function.__name__, [])):
             return function(ready(spark), docs, folder)
 

@@ -59,7 +59,7 @@ class WordEncoder(dict):
         # Contractions and special tokens cut across runs.
         elif text.isprintable() and max(text) <= SIMPLE_LETTERS and "'" not in text and "<|" not in text:
             runs = PARTS.findall(text.lower())
-            found = self._run(text) if runs == [text] else b"".join([self[run.encode()] for run in runs])
+            found = self._run(text) if runs == [text] else self._joined([self[run.encode()] for run in runs])
         else:
             found = self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(word) <= REMEMBERED_BYTES:
@@ -76,23 +76,32 @@ class WordEncoder(dict):
     def _packed(ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    _joined = staticmethod(b"".join)
+
     def encode(self, text: str | None) -> bytes:
         text = text or ""
         raw = text.encode()
         if "<|" not in text:  # else capitals may keep a special token from being one
             raw = raw.lower()
-        return b"".join(map(self.__getitem__, raw.split()))
+        return self._joined(map(self.__getitem__, raw.split()))
+
+
+class TokenCounter(WordEncoder):
+    """Counts the ids instead, which takes less memory for each word remembered."""
 
+    _packed = staticmethod(len)
+    _joined = staticmethod(sum)
 
-_encoders: dict[str, WordEncoder] = {}
 
+_encoders: dict[tuple[type[WordEncoder], str], WordEncoder] = {}
 
-def encoder(definition: str) -> WordEncoder:
+
+def encoder(definition: str, kind: type[WordEncoder] = WordEncoder) -> WordEncoder:
     """The worker's encoder for a tokenizer definition, kept between tasks."""
-    if definition not in _encoders:
+    if (kind, definition) not in _encoders:
         _encoders.clear()
-        _encoders[definition] = WordEncoder(definition)
-    return _encoders[definition]
+        _encoders[kind, definition] = kind(definition)
+    return _encoders[kind, definition]
 
 
 def token_counts(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id") -> DataFrame:
@@ -107,9 +116,9 @@ def token_counts(docs: DataFrame, tokenizer: str | None = None, id_col: str = "d
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition.value).encode
+        n_tokens = encoder(definition.value, TokenCounter).encode
         for batch in batches:
-            counts = [len(encode(text.as_py())) // ID_BYTES + 1 for text in batch["text"]]
+            counts = [n_tokens(text.as_py()) + 1 for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch[id_col], pa.array(counts, pa.int64())], [id_col, "n_tokens"])
 
     rows = docs.select(id_col, "text")

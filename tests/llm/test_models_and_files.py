@@ -194,6 +194,13 @@ def test_sequences_are_filled_by_tokens(spark, tmp_path):
             assert sum(r.length for r in held) <= held[0].capacity
 
 
+def test_stages_send_few_texts_at_once(spark, tmp_path):
+    docs = spark.range(3000).coalesce(1).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"))
+    assert corpus_pipeline.packed(spark, docs, str(tmp_path)).count() == 3000
+    sizes = docs.mapInPandas(lambda batches: (b[:1].assign(n=len(b))[["n"]] for b in batches), "n bigint").collect()
+    assert max(r.n for r in sizes) <= 1000
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_k, "LEAF", 8)
     monkeypatch.setattr(top_k, "SHARD_ROWS", 100)
