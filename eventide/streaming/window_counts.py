@@ -40,6 +40,12 @@ INVALID = "invalid"
 LATEST = 2**63 - 1
 
 
+def _release(cached: list[DataFrame]) -> None:
+    """Drop the cached tables, those made from others first."""
+    while cached:
+        cached.pop().unpersist()
+
+
 class WindowCountStream:
     """Restartable window counts of a folder of files in arrival order.
 
@@ -97,7 +103,11 @@ class WindowCountStream:
         state = self.state.before(batch_id)
         clock, last = state.agg(F.max("clock"), F.max("window_start")).first()
         opened = state.where("clock is null").drop("clock")
-        paused, arrived = batch.agg(F.max("pause"), F.count_if(F.col("pause").isNull())).first()
+        # Few rows say whether the log paused, and a column of nulls would take room in the cache.
+        batch = batch.fillna(False, "pause")
+        # Typed events are read from their files once; raw text takes too much room to keep.
+        cached = [] if self.lines else [batch.persist()]
+        paused, arrived = batch.agg(F.max("pause"), F.count_if(~F.col("pause"))).first()
         emitted = []
         if paused:
             # The pause came after all earlier batches and before this one's events.
@@ -109,15 +119,19 @@ class WindowCountStream:
             if not arrived:
                 self._save(emitted, batch_id)
                 self._keep(opened, clock, batch_id)
+                _release(cached)
                 return
 
-        events = self._events(batch.where("pause is null"), batch_id).persist()
+        events = self._events(batch.where("not pause"), batch_id)
+        if self.lines:
+            cached.append(events.persist())
         latest = events.agg(F.max("ts_s")).first()[0]
         added = None
         if latest is not None:
             added = self._sliding(events, clock) if self.slide != self.size else self._tumbling(events, clock, batch_id)
             clock = latest if clock is None else max(clock, latest)
         merged = self._merge(opened, added).persist()
+        cached.append(merged)
 
         closes, expired = self._passed(clock, 0), self._passed(clock, self.lateness)
         due = (F.col("on_cnt") > 0) & ~F.col("emitted") & closes
@@ -138,8 +152,7 @@ class WindowCountStream:
 
         left = merged.where(~expired).withColumn("emitted", F.col("emitted") | due)
         self._keep(left.select("window_start", *self.keys, "on_cnt", "late_cnt", "emitted"), clock, batch_id)
-        merged.unpersist()
-        events.unpersist()
+        _release(cached)
 
     def _keep(self, opened: DataFrame, clock: int | None, batch_id: int) -> None:
         """Leave the open windows and the largest time seen to the next batch."""
@@ -233,7 +246,10 @@ class WindowCountStream:
         self.spark.createDataFrame([], "pause BOOLEAN").write.mode("ignore").parquet(self.layout.control)
         events = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self.max_files).parquet(self.source)
         pauses = self.spark.readStream.schema("pause BOOLEAN").parquet(self.layout.control)
-        stream = events.unionByName(pauses, allowMissingColumns=True).writeStream.foreachBatch(self.process)
+        arrivals = events.unionByName(pauses, allowMissingColumns=True)
+        if not self.lines:
+            arrivals = arrivals.select("seq", "ts_s", *self.keys, "pause")
+        stream = arrivals.writeStream.foreachBatch(self.process)
         stream = stream.option("checkpointLocation", self.layout.checkpoint("counts")).trigger(availableNow=True)
         stream.start().awaitTermination()
 

@@ -103,6 +103,26 @@ def test_clock_windows_need_no_watermark_per_event(spark, tmp_path, monkeypatch)
     assert _tuples(job.emissions(), "window_start", "cnt", "firing") == [(0, 1, "on_time"), (0, 2, "late"), (60, 2, "on_time")]
 
 
+@pytest.mark.parametrize("slide", [60, 1])
+def test_a_micro_batch_is_read_once(spark, tmp_path, slide):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    rows = [(1, 10, "RT", None), (2, None, "RT", None), (3, 70, None, None), (3, 70, None, None), (None, None, None, True)]
+    batch = spark.createDataFrame(rows, "seq bigint, ts_s bigint, type string, pause boolean")
+    job = _job(spark, tmp_path, slide=slide)
+    kept = set(spark.sparkContext._jsc.getPersistentRDDs())
+    job.process(batch.mapInPandas(counted, batch.schema), 0)
+    assert read.value == len(rows)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
+    clock = {r.clock for r in job.state.before(1).collect()} - {None}
+    assert clock == {70}
+
+
 def test_audit_accounts_for_every_line(spark, tmp_path):
     # Log lines made up for the test.
     values = ["1 2 10 RT", "bad", "1 2 61 RT", "1 2 5 MT", "1 2 62 ", "1 2 63  x", "1 2 130 RT", "1 2 119 RT"]
