Judge the events of a sliding stream once per micro-batch

Symptom: sliding_correction_log_stream computed the windows that each event enters or leaves twice in every micro-batch.
Evidence: over 9 million events, two stages with the same input and output took 36.5 seconds of executor CPU time together. Running sums read these deltas twice, and Spark does not share a shuffle above an explode.
Fix: The summed deltas, one row per key and second, are cached until the micro-batch ends. Batch queries stay as they were.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2054 -> 1694 s, shuffle 0.56 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 9.05 -> 6.76 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 114 -> 72 MB; at 6 GB of input CPU 5106 -> 4087 s, shuffle 2.41 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 52.88 -> 39.02 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 146 -> 111 MB; with hot keys, at 1 GB of input CPU 1594 -> 1424 s, shuffle 0.39 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 8.83 -> 6.44 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 109 -> 105 MB.

@@ -36,6 +36,7 @@ def coverage_segments_multi(
     keys: Sequence[str],
     specs: Sequence[tuple[str, str | Column, str | Column]],
     weight: str | None = None,
+    cached: list[DataFrame] | None = None,
 ) -> DataFrame:
     """Coverage counts for several interval kinds at once.
 
@@ -44,6 +45,10 @@ def coverage_segments_multi(
     keys, seg_lo, seg_hi and one column per name, for segments where any
     count is non-zero.  Each input row is read once: its deltas are built as
     one array and exploded before the partial aggregation.
+
+    The running sums read the summed deltas twice, and Spark computes them
+    each time from ``intervals``.  With a list in ``cached`` they are cached
+    instead and added to it, for the caller to unpersist.
     """
     keys = list(keys)
     names = [name for name, _, _ in specs]
@@ -64,6 +69,8 @@ def coverage_segments_multi(
         .where(F.col("pos").isNotNull())
     )
     summed = deltas.groupBy(*keys, "pos").agg(*[F.sum(n).alias(n) for n in names])
+    if cached is not None:
+        cached.append(summed.persist())
     running = keyed_running_sums(summed, keys, "pos", names)
     nonzero = None
     for n in names:

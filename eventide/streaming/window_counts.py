@@ -128,7 +128,10 @@ class WindowCountStream:
         latest = events.agg(F.max("ts_s")).first()[0]
         added = None
         if latest is not None:
-            added = self._sliding(events, clock) if self.slide != self.size else self._tumbling(events, clock, batch_id)
+            if self.slide != self.size:
+                added = self._sliding(events, clock, cached)
+            else:
+                added = self._tumbling(events, clock, batch_id)
             clock = latest if clock is None else max(clock, latest)
         merged = self._merge(opened, added).persist()
         cached.append(merged)
@@ -189,14 +192,14 @@ class WindowCountStream:
         counted = judged.where(F.col("status") != DROPPED).groupBy("window_start", *self.keys)
         return counted.agg(F.count_if(F.col("status") == ON_TIME).alias("new_on"), F.count_if(F.col("status") == LATE).alias("new_late"))
 
-    def _sliding(self, events: DataFrame, clock: int | None) -> DataFrame:
+    def _sliding(self, events: DataFrame, clock: int | None, cached: list[DataFrame]) -> DataFrame:
         marked = WatermarkIndex(events).attach(events)
         wm = F.greatest("wm", F.lit(clock).cast("bigint"))
         marked = marked.withColumn("wm", F.try_subtract(wm, F.lit(self.delay)))
         ranged = with_window_ranges(marked, self.size, self.slide, self.lateness)
         last_late = F.least(F.col("k_last"), F.col("k_on") - 1)
         kinds = [("new_on", "k_on", "k_last"), ("new_late", "k_acc", last_late)]
-        found = coverage_segments_multi(ranged, self.keys, kinds)
+        found = coverage_segments_multi(ranged, self.keys, kinds, cached=cached)
         found = found.withColumn("k", F.explode(F.sequence("seg_lo", "seg_hi")))
         return found.select((F.col("k") * self.slide).alias("window_start"), *self.keys, "new_on", "new_late")
 

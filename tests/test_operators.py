@@ -5,6 +5,7 @@ import random
 import pytest
 
 from eventide.operators import scan
+from eventide.operators.coverage import coverage_segments_multi
 from eventide.operators.scan import keyed_running_sums, running_aggregate, running_by_key
 
 
@@ -69,3 +70,23 @@ def test_larger_tables_are_cut_into_more_blocks(spark, monkeypatch):
     assert found.where("total = place + 1").count() == 2000
     sizes = [r["count"] for r in saved["blocks"].groupBy("_blk").count().collect()]
     assert len(sizes) > 30 and max(sizes) < 150
+
+
+def test_coverage_reads_its_intervals_once_when_cached(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    rows = [("a", 0, 5000), ("a", 3, 9), ("a", 3, 9), (None, 4, 4), ("b", 2, 1), ("b", None, 7)]
+    intervals = spark.createDataFrame(rows, "k string, lo bigint, hi bigint")
+    kinds = [("n", "lo", "hi"), ("short", "lo", "lo")]
+    plain = coverage_segments_multi(intervals, ["k"], kinds).collect()
+    cached = []
+    found = coverage_segments_multi(intervals.mapInPandas(counted, intervals.schema), ["k"], kinds, cached=cached).collect()
+    assert read.value == len(rows)
+    assert sorted(found, key=repr) == sorted(plain, key=repr)
+    assert [table.is_cached for table in cached] == [True]
+    cached[0].unpersist()
