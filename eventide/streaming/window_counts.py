@@ -107,7 +107,8 @@ class WindowCountStream:
         batch = batch.fillna(False, "pause")
         # Typed events are read from their files once; raw text takes too much room to keep.
         cached = [] if self.lines else [batch.persist()]
-        paused, arrived = batch.agg(F.max("pause"), F.count_if(~F.col("pause"))).first()
+        newest = F.lit(None) if self.lines else F.max("ts_s")
+        paused, arrived, latest = batch.agg(F.max("pause"), F.count_if(~F.col("pause")), newest).first()
         emitted = []
         if paused:
             # The pause came after all earlier batches and before this one's events.
@@ -125,7 +126,7 @@ class WindowCountStream:
         events = self._events(batch.where("not pause"), batch_id)
         if self.lines:
             cached.append(events.persist())
-        latest = events.agg(F.max("ts_s")).first()[0]
+            latest = events.agg(F.max("ts_s")).first()[0]
         added = None
         if latest is not None:
             if self.slide != self.size:

@@ -123,6 +123,16 @@ def test_a_micro_batch_is_read_once(spark, tmp_path, slide):
     assert clock == {70}
 
 
+def test_one_question_tells_how_a_micro_batch_goes_on(spark, tmp_path, monkeypatch):
+    """Each question costs Spark jobs, which a log with many pauses repeats every time."""
+    batch = spark.createDataFrame([(1, 10, "RT", None), (2, 70, "RT", None)], "seq bigint, ts_s bigint, type string, pause boolean")
+    asked = []
+    first = type(batch).first
+    monkeypatch.setattr(type(batch), "first", lambda df: asked.append(df.columns) or first(df))
+    _job(spark, tmp_path).process(batch, 0)
+    assert len(asked) == 2  # of the open windows and of the batch
+
+
 def test_audit_accounts_for_every_line(spark, tmp_path):
     # Log lines made up for the test.
     values = ["1 2 10 RT", "bad", "1 2 61 RT", "1 2 5 MT", "1 2 62 ", "1 2 63  x", "1 2 130 RT", "1 2 119 RT"]
